@@ -14,9 +14,6 @@ RUN_ID_FORMAT = "yyyyMMdd'T'HHmmss"
 MIN_EPOCH_SECONDS = -62135596800
 MAX_EPOCH_SECONDS = 253402300799
 
-_EPOCH = datetime(1970, 1, 1)
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -29,7 +26,7 @@ def epoch_to_date(seconds: Column | str) -> Column:
     """
     s = _col(seconds)
     in_range = s.between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS)
-    wall = F.timestamp_add("SECOND", s, F.lit(_EPOCH).cast("timestamp_ntz"))
+    wall = F.timestamp_add("SECOND", s, F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
     return F.when(in_range, F.date_format(wall, TRADE_TIME_FORMAT))
 
 
