@@ -101,7 +101,9 @@ def test_reordering_and_repartitioning_change_nothing(trades):
 def test_replaying_a_payload_changes_nothing(spark):
     once = spark.createDataFrame([(1, "bitfinex", BITFINEX_POLLS[1])], "payload_id long, feed string, body string")
     twice = once.unionByName(once.selectExpr("2L AS payload_id", "feed", "body"))
-    conv = lambda p: normalize.distinct_trades(normalize.bitfinex_trades(scan_bitfinex(p)))
+    def conv(p):
+        return normalize.distinct_trades(normalize.bitfinex_trades(scan_bitfinex(p)))
+
     assert_same_rows(spark_rows(conv(twice)), spark_rows(conv(once)))
 
 
