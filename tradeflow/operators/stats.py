@@ -153,12 +153,14 @@ def hourly_price_range(trades: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_trades_hourly(trades: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_trades_hourly(trades: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct trade rows per exchange and trade hour.
 
-    HyperLogLog++ with relative standard deviation ``rsd`` (1% by default, so
-    a 5% error is five deviations out); it needs no shuffle of the rows
-    themselves, only of fixed-size sketches. NULLs count as a value.
+    Each group keeps a DataSketches HLL sketch (``2^lg_config_k`` buckets,
+    about 0.8% standard error at the default, so 5% is six deviations). A
+    sketch holds exact hash coupons while the group is small, so small groups
+    are counted exactly. Sketches are merged map-side and shuffled instead
+    of rows. NULLs count as a value.
     """
     null_safe = [F.coalesce(F.col(c), F.lit("\u0000")) for c in
                  ("exchange", "date", "type", "amount", "price")]
@@ -166,7 +168,8 @@ def approx_distinct_trades_hourly(trades: DataFrame, rsd: float = 0.01) -> DataF
     return (
         with_event_time(trades)
         .groupBy("exchange", _hour_of_date().alias("hour"))
-        .agg(F.approx_count_distinct(row_key, rsd).cast("double").alias("distinct_trades"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(row_key, lg_config_k)).cast("double")
+             .alias("distinct_trades"))
     )
 
 

@@ -29,7 +29,7 @@ def fetch_payloads(requests: DataFrame, timeout: float = 10.0, parallelism: int
                 status = body = error = None
                 try:
                     with urllib.request.urlopen(url, timeout=timeout) as resp:
-                        status = resp.status
+                        status = resp.getcode()
                         body = resp.read().decode("utf-8", errors="replace")
                 except urllib.error.HTTPError as exc:
                     status = exc.code
