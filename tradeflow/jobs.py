@@ -386,7 +386,7 @@ def ingest_once(spark: SparkSession, tables_dir: str, work_path: str | None = No
 
 
 def _replay_input(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return normalize.mapped_landing(*_landing(spark, tables_dir), "object_name", "landed_at")
+    return normalize.mapped_landing(*_landing(spark, tables_dir), "object_name", "landed_at", event_time=True)
 
 
 def stream_distinct_trades(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, functions as F
 
-from tradeflow.functions.time import epoch_to_date
+from tradeflow.functions.time import epoch_to_date, epoch_to_timestamp, trade_time
 from tradeflow.schemas import TRADE_COLUMNS
 
 POLONIEX = "poloniex"
@@ -80,15 +80,24 @@ def convert_feeds_tagged(bitfinex_records: DataFrame, poloniex_records: DataFram
     )
 
 
-def mapped_landing(bitfinex_records: DataFrame, poloniex_records: DataFrame, *extra: str) -> DataFrame:
+def mapped_landing(
+    bitfinex_records: DataFrame, poloniex_records: DataFrame, *extra: str, event_time: bool = False
+) -> DataFrame:
     """Both feeds mapped to trades (no distinct) with a ``feed`` column and
-    any ``extra`` landing columns (such as ``landed_at``) carried along."""
+    any ``extra`` landing columns (such as ``landed_at``) carried along.
+
+    With ``event_time``, each row also gets its trade time as a TIMESTAMP:
+    the ``date`` text read as UTC, which for Bitfinex is taken straight from
+    the epoch seconds instead of formatting and re-parsing them.
+    """
+    b_time = [epoch_to_timestamp("timestamp").alias("event_time")] if event_time else []
+    p_time = [trade_time("date").alias("event_time")] if event_time else []
     b = bitfinex_records.select(
         F.lit("bitfinex").alias("feed"), "exchange", epoch_to_date("timestamp").alias("date"),
-        "type", "amount", "price", *extra,
+        "type", "amount", "price", *extra, *b_time,
     )
     p = poloniex_records.select(
         F.lit(POLONIEX).alias("feed"), exchange_tag().alias("exchange"), "date", "type",
-        "amount", F.col("rate").alias("price"), *extra,
+        "amount", F.col("rate").alias("price"), *extra, *p_time,
     )
     return b.unionByName(p)

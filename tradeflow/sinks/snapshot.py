@@ -12,11 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
-def write_partitioned(df: DataFrame, path: str, column: str, compression: str = "snappy") -> None:
-    """Replace the ``column`` partitions present in ``df`` under ``path``."""
+def write_partitioned(
+    df: DataFrame, path: str, column: str, compression: str = "snappy", rebalance: bool = True
+) -> None:
+    """Replace the ``column`` partitions present in ``df`` under ``path``.
+
+    ``rebalance`` shuffles rows by the partition column first; leave it off
+    when ``df`` holds a single partition value, where every task already
+    writes into the same folder.
+    """
+    out = df.hint("rebalance", column) if rebalance else df
     (
-        df.hint("rebalance", column)
-        .write.mode("overwrite")
+        out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", compression)
         .partitionBy(column)
@@ -25,8 +32,9 @@ def write_partitioned(df: DataFrame, path: str, column: str, compression: str =
 
 
 def write_snapshot(trades: DataFrame, archive_path: str, run_id: str) -> None:
-    """Archive one run's trades under ``run_id``, replacing only that run."""
-    write_partitioned(trades.withColumn("run_id", F.lit(run_id)), archive_path, "run_id")
+    """Archive one run's trades under ``run_id``, replacing only that run.
+    One file per writing task; no extra shuffle."""
+    write_partitioned(trades.withColumn("run_id", F.lit(run_id)), archive_path, "run_id", rebalance=False)
 
 
 def write_runs(trades_with_run: DataFrame, archive_path: str) -> None:
