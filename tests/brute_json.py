@@ -58,14 +58,25 @@ def records(body: str):
         return [None]
     if isinstance(doc, dict):
         return [doc]
+    if any(d is not None and not isinstance(d, dict) for d in doc):
+        return [None]
     return [d if isinstance(d, dict) else None for d in doc]
 
 
+def malformed(body: str) -> bool:
+    """Not one object or one array of objects (nulls allowed) as a whole."""
+    doc = load(body)
+    if isinstance(doc, dict):
+        return False
+    if isinstance(doc, list):
+        return any(d is not None and not isinstance(d, dict) for d in doc)
+    return True
+
+
 def scan(payloads, fields, integer_fields, strict=False):
     out = []
     for pid, body in payloads:
-        doc = load(body)
-        if strict and (doc is INVALID or not isinstance(doc, (list, dict))):
+        if strict and malformed(body):
             continue
         for rec in records(body):
             rec = rec or {}

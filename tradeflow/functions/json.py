@@ -102,8 +102,13 @@ def parse_records(body: Column | str, fields: Sequence[str], integer_fields: Seq
     return F.from_json(_prepare(_col(body), integer_fields), schema)
 
 
-def parse_record_maps(body: Column | str, integer_fields: Sequence[str]) -> Column:
-    """Parse a JSON array body into an array of field-name -> raw-text maps,
-    keeping every field present in each record (JSON null included)."""
-    schema = ArrayType(MapType(StringType(), StringType()))
-    return F.from_json(_prepare(_col(body), integer_fields), schema)
+def array_elements(body: Column | str, integer_fields: Sequence[str]) -> Column:
+    """The elements of a JSON array body as JSON text, in order (integer
+    fields prepared as in ``parse_records``); NULL unless a valid array."""
+    return F.from_json(_prepare(_col(body), integer_fields), ArrayType(StringType()))
+
+
+def record_map(element: Column | str) -> Column:
+    """A record element as a field-name -> raw-text map keeping every field
+    present (JSON null included); NULL when the element is not an object."""
+    return F.from_json(_col(element), MapType(StringType(), StringType()))
