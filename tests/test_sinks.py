@@ -52,12 +52,16 @@ def test_statistics_table_modes(spark, data_root):
     assert_same_rows(spark_rows(first.limit(n)), spark_rows(expected))
 
 
-def test_ledger_is_its_own_table(spark, data_root):
+def test_ledger_is_its_own_table(spark, data_root, scratch):
     trades = spark.read.parquet(os.path.join(data_root, "sf0.001", "trade_snapshots.parquet")).drop("run_id")
     url = jdbc.embedded_url("ledger_apart")
     batch.publish_statistics(spark, trades, RUN_TS, url)
-    ledger = batch.ledger_load(spark, trades, url)
+    ledger = batch.ledger_load(spark, trades, url, os.path.join(scratch, "staged"))
     assert ledger.count() == trades.count()
+    in_db = jdbc.read_table(spark, url, "ledger")
+    in_db = in_db.select("exchange", "transaction_date", "transaction_type",
+                         in_db["amount"].cast("decimal(38,8)"), in_db["price"].cast("decimal(38,8)"))
+    assert_same_rows(spark_rows(in_db), spark_rows(ledger))
     assert jdbc.read_table(spark, url, "statistic").count() == stats.trade_statistics(trades, RUN_TS).count()
 
 

@@ -196,7 +196,8 @@ def jdbc_statistics(spark: SparkSession, tables_dir: str, run_ts: datetime = DEF
 def ledger_load(spark: SparkSession, tables_dir: str, url: str | None = None,
                 table: str = "ledger") -> DataFrame:
     """Converted trades appended to the typed ledger table."""
-    return batch.ledger_load(spark, _converted(spark, tables_dir), url or _db_url(spark, "ledger"), table)
+    return batch.ledger_load(spark, _converted(spark, tables_dir), url or _db_url(spark, "ledger"),
+                             new_work_path(spark, "ledger_rows"), table)
 
 
 def hourly_runs_backfill(spark: SparkSession, tables_dir: str, archive_path: str | None = None) -> DataFrame:
@@ -417,8 +418,6 @@ def stream_ledger_append(spark: SparkSession, tables_dir: str, url: str | None =
     use_utc(spark)
     work = work_path or new_work_path(spark, "stream_ledger")
     db = url or _db_url(spark, "ledger")
-    streams.stream_ledger_append(spark, _landing_sources(tables_dir), db, table, f"{work}/checkpoint")
-    out = jdbc.read_table(spark, db, table)
-    return out.select("exchange", "transaction_date", "transaction_type",
-                      out["amount"].cast("decimal(38,8)").alias("amount"),
-                      out["price"].cast("decimal(38,8)").alias("price"))
+    streams.stream_ledger_append(spark, _landing_sources(tables_dir), db, table, f"{work}/checkpoint",
+                                 staging_path=f"{work}/appended")
+    return spark.read.parquet(f"{work}/appended").drop("batch")

@@ -70,19 +70,21 @@ def ledger_load(
     spark: SparkSession,
     trades: DataFrame,
     url: str,
+    staging_path: str,
     table: str = "ledger",
     properties: dict[str, str] | None = None,
 ) -> DataFrame:
     """Append typed ledger rows, one per trade row, to the ledger table,
     which is kept apart from the statistics table; the database assigns ids.
-    Returns the table's ledger columns."""
-    jdbc.write_table(typed_ledger(trades), url, table, "append", properties, jdbc.LEDGER_COLUMN_TYPES)
-    out = jdbc.read_table(spark, url, table, properties)
-    return out.select(
-        "exchange", "transaction_date", "transaction_type",
-        out["amount"].cast("decimal(38,8)").alias("amount"),
-        out["price"].cast("decimal(38,8)").alias("price"),
-    ).select(*LEDGER_COLUMNS)
+
+    The rows are first written to Parquet at ``staging_path``; the database
+    append and the returned rows (those appended, without ids) both read that
+    copy, so the conversion runs once and nothing is read back through a
+    single database connection."""
+    typed_ledger(trades).write.mode("overwrite").parquet(staging_path)
+    staged = spark.read.parquet(staging_path)
+    jdbc.write_table(staged, url, table, "append", properties, jdbc.LEDGER_COLUMN_TYPES)
+    return staged.select(*LEDGER_COLUMNS)
 
 
 def run_hour(landed_at: str = "landed_at"):
