@@ -50,11 +50,6 @@ def hour_label(ts: Column | str) -> Column:
     return F.date_format(F.date_trunc("hour", _col(ts)), TRADE_TIME_FORMAT)
 
 
-def day_label(ts: Column | str) -> Column:
-    """Start of the UTC day holding ``ts`` as ``yyyy-MM-dd 00:00:00``."""
-    return F.date_format(F.date_trunc("day", _col(ts)), TRADE_TIME_FORMAT)
-
-
 def run_hour_label(run_ts: datetime) -> Column:
     """The label every row of a run's statistics carries: the run's clock
     cut to the hour, ``yyyy-MM-dd HH:00:00``. It is not the trades' time."""

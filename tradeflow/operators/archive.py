@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tradeflow.functions.time import trade_time
+from tradeflow.functions.time import run_id_hour, trade_time
 from tradeflow.schemas import TRADE_COLUMNS
 
 
@@ -52,12 +52,8 @@ def cross_run_duplicates(archive: DataFrame) -> DataFrame:
 def rerun_detection(archive: DataFrame) -> DataFrame:
     """Hours converted more than once: the run ids sharing an hour prefix."""
     runs = archive.select("run_id").distinct()
-    hour = F.concat(
-        F.substring("run_id", 1, 4), F.lit("-"), F.substring("run_id", 5, 2), F.lit("-"),
-        F.substring("run_id", 7, 2), F.lit(" "), F.substring("run_id", 10, 2), F.lit(":00:00"),
-    )
     return (
-        runs.groupBy(hour.alias("hour"))
+        runs.groupBy(run_id_hour("run_id").alias("hour"))
         .agg(F.count(F.lit(1)).alias("runs"), F.array_sort(F.collect_list("run_id")).alias("run_ids"))
         .where(F.col("runs") >= 2)
     )

@@ -16,7 +16,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tradeflow.functions.numeric import coerce_numeric
-from tradeflow.functions.time import TRADE_TIME_FORMAT, run_hour_label, run_id_hour, trade_time
+from tradeflow.functions.time import run_hour_label, run_id_hour, trade_time
 from tradeflow.operators.normalize import distinct_trades
 from tradeflow.schemas import STATS_COLUMNS
 
@@ -171,7 +171,3 @@ def approx_distinct_trades_hourly(trades: DataFrame, lg_config_k: int = 14) -> D
         .agg(F.hll_sketch_estimate(F.hll_sketch_agg(row_key, lg_config_k)).cast("double")
              .alias("distinct_trades"))
     )
-
-
-def hour_start_text(ts: Column) -> Column:
-    return F.date_format(F.date_trunc("hour", ts), TRADE_TIME_FORMAT)

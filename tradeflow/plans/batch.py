@@ -19,7 +19,7 @@ from tradeflow.schemas import LEDGER_COLUMNS, STATS_COLUMNS, TRADE_COLUMNS
 from tradeflow.sinks import jdbc
 from tradeflow.sinks.snapshot import read_archive, read_snapshot, write_partitioned, write_runs, write_snapshot
 from tradeflow.sources.http import fetch_payloads
-from tradeflow.sources.payloads import land_payloads, malformed_bodies, read_landed_lines, scan_records
+from tradeflow.sources.payloads import land_payloads, malformed_bodies, scan_records
 
 
 def hourly_conversion(
@@ -178,7 +178,3 @@ def minute_ingestion(
     finally:
         fetched.unpersist()
     return spark.read.parquet(poll_log_path)
-
-
-def landed_lines(spark: SparkSession, landing_root: str) -> DataFrame:
-    return read_landed_lines(spark, landing_root)
