@@ -311,6 +311,17 @@ def approx_distinct_trades_hourly(spark: SparkSession, tables_dir: str) -> DataF
     )
 
 
+def hourly_vwap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volume-weighted average price per trade hour and exchange over both
+    landing areas (distinct per feed, then unioned)."""
+    return stats.hourly_vwap(_converted(spark, tables_dir))
+
+
+def side_volume_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buy and sell volume and their imbalance per trade hour and exchange."""
+    return stats.side_volume_hourly(_converted(spark, tables_dir))
+
+
 # --- archive reports ---------------------------------------------------------
 
 def run_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -171,3 +171,44 @@ def approx_distinct_trades_hourly(trades: DataFrame, lg_config_k: int = 14) -> D
         .agg(F.hll_sketch_estimate(F.hll_sketch_agg(row_key, lg_config_k)).cast("double")
              .alias("distinct_trades"))
     )
+
+
+def hourly_vwap(trades: DataFrame) -> DataFrame:
+    """Volume-weighted average price per trade hour and exchange (both
+    sides), over rows whose price and amount both read as decimals: the sum
+    of price times amount over the sum of amount, next to the plain mean the
+    statistics jobs publish. NULL when the counted volume is zero."""
+    price, amount = coerce_numeric("price"), coerce_numeric("amount")
+    both = price.isNotNull() & amount.isNotNull()
+    notional = F.when(both, price.cast("double") * amount.cast("double"))
+    volume = F.when(both, amount)
+    return (
+        with_event_time(trades)
+        .groupBy(_hour_of_date().alias("hour"), "exchange")
+        .agg(F.sum(notional).alias("notional"), F.try_sum(volume).alias("volume"),
+             F.count(volume).alias("trades"), mean(price).alias("avg_price"))
+        .select("hour", "exchange",
+                F.try_divide(F.col("notional"), F.col("volume").cast("double")).alias("vwap"),
+                "avg_price", F.col("volume").cast("double").alias("volume"), "trades")
+    )
+
+
+def side_volume_hourly(trades: DataFrame) -> DataFrame:
+    """Buy and sell volume per trade hour and exchange, and the imbalance
+    ``(buy - sell) / (buy + sell)``. Sides are matched exactly (``buy``,
+    ``sell``); other spellings count in neither."""
+    amount = coerce_numeric("amount")
+
+    def side(name: str) -> Column:
+        return F.coalesce(F.try_sum(F.when(F.col("type") == name, amount)), F.lit(0).cast("decimal(38,8)"))
+
+    # Decimal(38,8) plus or minus decimal(38,8) loses a digit of scale in
+    # Spark, so the ratio is taken from doubles of the exact sums.
+    buy, sell = F.col("buy_volume").cast("double"), F.col("sell_volume").cast("double")
+    return (
+        with_event_time(trades)
+        .groupBy(_hour_of_date().alias("hour"), "exchange")
+        .agg(side("buy").alias("buy_volume"), side("sell").alias("sell_volume"))
+        .select("hour", "exchange", "buy_volume", "sell_volume",
+                F.when(buy + sell != 0, (buy - sell) / (buy + sell)).alias("imbalance"))
+    )

@@ -251,6 +251,28 @@ UNION ALL SELECT '20240101T123456', * FROM trades""",
     UNION ALL SELECT {_B_MAP} FROM bitfinex_trades
     UNION ALL SELECT {_P_MAP} FROM poloniex_trades))
 {_hourly('all_rows')}""",
+    "hourly_vwap": f"""WITH {_CONVERTED},
+v AS (
+  SELECT {_hour(_ts('date'))} AS hour, exchange, {_num('price')} AS p, {_num('amount')} AS a
+  FROM trades WHERE {_ts('date')} IS NOT NULL)
+SELECT hour, exchange,
+       sum(CASE WHEN p IS NOT NULL AND a IS NOT NULL THEN CAST(p AS DOUBLE) * CAST(a AS DOUBLE) END)
+         / nullif(CAST(sum(CASE WHEN p IS NOT NULL THEN a END) AS DOUBLE), 0) AS vwap,
+       {_mean('p')} AS avg_price,
+       CAST(sum(CASE WHEN p IS NOT NULL THEN a END) AS DOUBLE) AS volume,
+       count(CASE WHEN p IS NOT NULL THEN a END) AS trades
+FROM v GROUP BY hour, exchange""",
+    "side_volume_hourly": f"""WITH {_CONVERTED},
+v AS (
+  SELECT {_hour(_ts('date'))} AS hour, exchange,
+         coalesce(sum(CASE WHEN type = 'buy' THEN {_num('amount')} END), 0) AS buy_volume,
+         coalesce(sum(CASE WHEN type = 'sell' THEN {_num('amount')} END), 0) AS sell_volume
+  FROM trades WHERE {_ts('date')} IS NOT NULL GROUP BY 1, exchange)
+SELECT hour, exchange, buy_volume, sell_volume,
+       CASE WHEN buy_volume + sell_volume <> 0
+            THEN CAST(buy_volume - sell_volume AS DOUBLE) / CAST(buy_volume + sell_volume AS DOUBLE) END
+         AS imbalance
+FROM v""",
     "land_payloads": "SELECT feed, regexp_replace(body, '[\\r\\n]', ' ', 'g') AS body FROM raw_payloads "
                      "WHERE body IS NOT NULL",
 }
