@@ -125,3 +125,31 @@ def test_typed_ledger(spark):
     assert str(got[0].amount) == "0.00003000" and str(got[0].price) == "42150.12345679"
     assert got[0].transaction_date == datetime(2024, 1, 1, 10, 0, 0)
     assert got[1].transaction_date is None and got[1].amount is None and got[1].price is None
+
+
+def test_row_in_both_feeds_survives_twice(spark):
+    # An all-NULL record (an error reply) in each feed: distinct per feed, then UNION ALL.
+    b = spark.createDataFrame([(None, None, None, None, None, None)] * 2,
+                              "timestamp bigint, tid bigint, price string, amount string, exchange string, type string")
+    p = spark.createDataFrame([(None,) * 8] * 3, ", ".join(
+        f"{c} string" for c in ("globalTradeID", "tradeID", "date", "type", "rate", "amount", "total", "orderNumber")))
+    assert spark_rows(normalize.convert_feeds(b, p)) == [(None,) * 5, (None,) * 5]
+
+
+def test_epochs_after_2038_keep_their_date(spark):
+    b = spark.createDataFrame([(2147483648, 1, "1", "1", "bitfinex", "buy")],
+                              "timestamp bigint, tid bigint, price string, amount string, exchange string, type string")
+    assert normalize.bitfinex_trades(b).first().date == "2038-01-19 03:14:08"
+
+
+def test_reader_parse_mode_passes_through(spark, scratch):
+    from tradeflow.sources.payloads import land_payloads, read_landed
+
+    # Replies made up for the test: one good array and one cut-off array.
+    payloads = spark.createDataFrame(
+        [(1, "bitfinex", BITFINEX_POLLS[0]), (2, "bitfinex", BITFINEX_POLLS[1][:60])],
+        "payload_id long, feed string, body string",
+    )
+    land_payloads(payloads, scratch)
+    assert read_landed(spark, scratch, "bitfinex").count() == 3
+    assert read_landed(spark, scratch, "bitfinex", mode="DROPMALFORMED").count() == 2
