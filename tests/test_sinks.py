@@ -115,3 +115,20 @@ def test_write_runs_keeps_other_runs(spark, scratch):
     write_runs(df.where("run_id = 'r1'").withColumn("price", F.lit("9")), archive)
     got = sorted(spark_rows(read_archive(spark, archive).select("run_id", "price")))
     assert got == [("r1", "9"), ("r2", "2")]
+
+
+def test_sequential_merges_with_a_growing_base(spark, data_root, scratch):
+    archive = spark.read.parquet(os.path.join(data_root, "sf0.001", "trade_snapshots.parquet")).drop("run_id")
+    first = _trades(spark, [("bitfinex", "2024-02-01 00:05:00", "buy", "1.0", "100.0")])
+    second = _trades(spark, [("bitfinex", "2024-02-01 00:50:00", "buy", "3.0", "200.0"),
+                             ("poloniex", "2023-12-01 00:10:00", "sell", "2.0", "37000.0")])
+    path = os.path.join(scratch, "serving")
+    serving.create_serving_table(archive, path)
+    serving.merge_trades(archive, first, path)
+    grown = archive.unionByName(first)
+    serving.merge_trades(grown, second, path)
+    got = spark_rows(serving.read_serving_table(spark, path))
+    expected = stats.hourly_statistics(distinct_trades(grown.unionByName(second)))
+    assert_same_rows(got, spark_rows(expected))
+    feb = [r for r in got if r[1] == "2024-02-01 00:00:00"]
+    assert feb == [("bitfinex", "2024-02-01 00:00:00", "buy", 150.0, 2.0, 4.0)]

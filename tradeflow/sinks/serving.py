@@ -29,7 +29,12 @@ def create_serving_table(trades: DataFrame, path: str) -> None:
 
 def merge_trades(base: DataFrame, new_rows: DataFrame, path: str) -> None:
     """Upsert the hours touched by ``new_rows``: keys in those days are
-    recomputed in place and new keys inserted."""
+    recomputed in place and new keys inserted.
+
+    ``base`` must hold every trade merged before (in the hourly pipeline,
+    the archive, which already holds earlier runs' snapshots); a touched day
+    is rebuilt from ``base`` plus ``new_rows``, so rows merged earlier but
+    missing from ``base`` would drop out of that day."""
     touched = (
         with_event_time(new_rows.select(*TRADE_COLUMNS))
         .select(F.substring("date", 1, 10).alias("day")).distinct()
