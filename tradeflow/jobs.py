@@ -247,9 +247,8 @@ def hourly_stats_merge(spark: SparkSession, tables_dir: str, table_path: str | N
     in: touched hours are recomputed in place, new hours inserted."""
     path = table_path or new_work_path(spark, "hourly_stats")
     archive = _t(spark, tables_dir, "trade_snapshots")
-    landed = normalize.union_feeds(*[
-        f(t) for f, t in zip((normalize.bitfinex_trades, normalize.poloniex_trades), _landing(spark, tables_dir))
-    ])
+    b, p = _landing(spark, tables_dir)
+    landed = normalize.union_feeds(normalize.bitfinex_trades(b), normalize.poloniex_trades(p))
     serving.create_serving_table(archive, path)
     serving.merge_trades(archive, landed, path)
     return serving.read_serving_table(spark, path)
