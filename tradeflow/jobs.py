@@ -385,13 +385,18 @@ def _landing_sources(tables_dir: str) -> dict[str, tuple[str, str]]:
             "poloniex": (tables_dir, "poloniex_trades.parquet")}
 
 
-def ingest_once(spark: SparkSession, tables_dir: str, work_path: str | None = None) -> DataFrame:
+def ingest_once(spark: SparkSession, tables_dir: str, work_path: str | None = None,
+                max_files_per_trigger: int | None = None, clean_source: str | None = None) -> DataFrame:
     """Stream both landing areas once into per-batch snapshots; returns the
     archive's distinct (feed, trade row) pairs. Re-running on the same
-    ``work_path`` resumes from its checkpoint and adds nothing."""
+    ``work_path`` resumes from its checkpoint and adds nothing.
+    ``max_files_per_trigger`` bounds a micro-batch; ``clean_source``
+    (``archive`` or ``delete``) lets Spark clean up files of committed
+    batches, and is off unless asked for."""
     use_utc(spark)
     work = work_path or new_work_path(spark, "ingest")
-    streams.ingest_once(spark, _landing_sources(tables_dir), f"{work}/archive", f"{work}/checkpoint")
+    streams.ingest_once(spark, _landing_sources(tables_dir), f"{work}/archive", f"{work}/checkpoint",
+                        max_files_per_trigger=max_files_per_trigger, clean_source=clean_source)
     archived = spark.read.parquet(f"{work}/archive")
     return archived.select("feed", *TRADE_COLUMNS).distinct()
 
