@@ -12,8 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
-# A JSON number literal, as the JSON grammar defines it.
-_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+# JSON number literals that from_json re-renders when read as text: those
+# with a fraction or an exponent, and minus zero.
+_RERENDERED = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+(?:[eE][+-]?[0-9]+)?|[eE][+-]?[0-9]+)|-0(?![0-9])"
 # A JSON integer literal, as text.
 _INTEGER = r"^-?(?:0|[1-9][0-9]*)$"
 # What may follow a value inside an object.
@@ -59,16 +60,17 @@ def array_length(body: Column | str) -> Column:
     return F.when(is_valid_json(b), F.json_array_length(b))
 
 
-def _quote_numbers(body: Column, integer_fields: Sequence[str]) -> Column:
-    """Put quotes around bare numbers that are values of text fields.
+def _quote_numbers(body: Column) -> Column:
+    """Put quotes around bare numbers that ``from_json`` would re-render.
 
-    ``from_json`` re-renders a number read into a STRING field (``1.50``
-    becomes ``1.5``); a quoted number keeps its spelling. Values of the
-    integer fields are left alone.
+    A number read into a STRING field comes back re-rendered (``1.50``
+    becomes ``1.5``, ``3e-05`` becomes ``3.0E-5``, ``-0`` becomes ``0``);
+    a quoted number keeps its spelling. Integers keep their digits, so only
+    numbers with a fraction or exponent, and ``-0``, are quoted.
     """
-    skip = "(?!(?:" + "|".join(integer_fields) + ')")' if integer_fields else ""
-    key = '"' + skip + r'[^"\\]*"'
-    pattern = "(" + key + r"\s*:\s*)(" + _NUMBER + ")" + _AFTER_VALUE
+    # In valid JSON an unescaped quote followed by a colon always ends a key.
+    key_end = r'(?<!\\)"'
+    pattern = "(" + key_end + r"\s*:\s*)(" + _RERENDERED + ")" + _AFTER_VALUE
     return F.regexp_replace(body, pattern, '$1"$2"')
 
 
@@ -81,7 +83,9 @@ def _mark_integer_text(body: Column, integer_fields: Sequence[str]) -> Column:
 
 
 def _prepare(body: Column, integer_fields: Sequence[str]) -> Column:
-    return _mark_integer_text(_quote_numbers(body, integer_fields), integer_fields)
+    # Marking first means only text that was sent quoted carries the marker;
+    # numbers quoted afterwards (-0, 1.5, 1E+3) are then judged as numbers.
+    return _quote_numbers(_mark_integer_text(body, integer_fields))
 
 
 def json_integer(raw: Column) -> Column:
