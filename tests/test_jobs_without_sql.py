@@ -74,3 +74,30 @@ def test_fetch_turns_every_request_into_a_row(spark, scratch):
     assert rows["a"].body == '[{"tid":1}]' and rows["a"].error is None
     assert rows["b"].body is None and rows["b"].error
     assert rows["c"].body is None and rows["c"].status is None and rows["c"].error
+
+
+def test_minute_ingestion_lands_what_it_fetched(spark, data_root, scratch):
+    from tradeflow.plans import batch
+
+    payloads = spark.read.parquet(os.path.join(data_root, "sf0.001", "raw_payloads.parquet"))
+    picked = {}
+    for r in payloads.where("status = 200 AND body IS NOT NULL").collect():
+        picked.setdefault(r.feed, r)
+    rows = []
+    for feed, r in picked.items():
+        path = os.path.join(scratch, f"{feed}.json")
+        with open(path, "w", encoding="utf-8") as fh:
+            fh.write(r.body)
+        rows.append((feed, f"file://{path}", feed, f"landing/{feed}/", f"{feed}_v1", None, True))
+    rows.append(("idle", "file:///nowhere", "X/Y", "landing/idle/", "none", None, False))
+    feeds = spark.createDataFrame(rows, "feed string, url string, pair string, landing_path string, "
+                                        "schema_name string, trade_limit int, active boolean")
+    root = os.path.join(scratch, "landing")
+    log = batch.minute_ingestion(spark, feeds, root, os.path.join(scratch, "polls"), timeout=5.0)
+    assert sorted(r.feed for r in log.collect()) == sorted(picked)
+    bodies = spark.createDataFrame([(r.payload_id, r.feed, r.body) for r in picked.values()],
+                                   "payload_id long, feed string, body string")
+    for feed in picked:
+        landed = src.read_landed(spark, root, feed)
+        direct = src.scan_records(bodies, feed).drop("payload_id")
+        assert_same_rows(spark_rows(landed), spark_rows(direct), landed.columns)
