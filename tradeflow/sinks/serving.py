@@ -35,9 +35,13 @@ def merge_trades(base: DataFrame, new_rows: DataFrame, path: str) -> None:
     the archive, which already holds earlier runs' snapshots); a touched day
     is rebuilt from ``base`` plus ``new_rows``, so rows merged earlier but
     missing from ``base`` would drop out of that day."""
+    # One row per touched day, written once to the checkpoint folder: the
+    # semi-join below is pushed into every branch of the union, and each
+    # branch would otherwise recompute it from the new rows.
     touched = (
         with_event_time(new_rows.select(*TRADE_COLUMNS))
         .select(F.substring("date", 1, 10).alias("day")).distinct()
+        .checkpoint()
     )
     candidates = base.select(*TRADE_COLUMNS).unionByName(new_rows.select(*TRADE_COLUMNS))
     in_touched = candidates.withColumn("day", F.substring("date", 1, 10)).join(
