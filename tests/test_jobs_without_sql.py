@@ -101,3 +101,17 @@ def test_minute_ingestion_lands_what_it_fetched(spark, data_root, scratch):
         landed = src.read_landed(spark, root, feed)
         direct = src.scan_records(bodies, feed).drop("payload_id")
         assert_same_rows(spark_rows(landed), spark_rows(direct), landed.columns)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_landing_folders_convert_like_bodies(spark, data_root, folder, scratch):
+    from datetime import datetime
+
+    from tradeflow.plans import batch
+
+    tables = os.path.join(data_root, folder)
+    payloads = spark.read.parquet(os.path.join(tables, "raw_payloads.parquet"))
+    root = os.path.join(scratch, "landing")
+    src.land_payloads(payloads, root)
+    got = batch.convert_landing_folders(spark, root, os.path.join(scratch, "archive"), datetime(2024, 1, 1, 12))
+    assert_same_rows(spark_rows(got), spark_rows(jobs.payload_conversion(spark, tables)))

@@ -19,7 +19,7 @@ from tradeflow.schemas import LEDGER_COLUMNS, STATS_COLUMNS, TRADE_COLUMNS
 from tradeflow.sinks import jdbc
 from tradeflow.sinks.snapshot import read_archive, read_snapshot, write_partitioned, write_runs, write_snapshot
 from tradeflow.sources.http import fetch_payloads
-from tradeflow.sources.payloads import land_payloads, malformed_bodies, scan_records
+from tradeflow.sources.payloads import land_payloads, malformed_bodies, read_landed, scan_records
 
 
 def hourly_conversion(
@@ -178,3 +178,19 @@ def minute_ingestion(
     finally:
         fetched.unpersist()
     return spark.read.parquet(poll_log_path)
+
+
+def convert_landing_folders(
+    spark: SparkSession,
+    landing_root: str,
+    archive_path: str,
+    run_ts: datetime,
+    mode: str = "PERMISSIVE",
+) -> DataFrame:
+    """The hourly job over landed JSON objects: read ``<root>/feed=bitfinex``
+    and ``<root>/feed=poloniex`` with Spark's JSON reader under each feed's
+    record schema (``mode`` is the reader's parse mode), convert, and archive
+    the run's snapshot. Returns the snapshot."""
+    bitfinex = read_landed(spark, landing_root, "bitfinex", mode)
+    poloniex = read_landed(spark, landing_root, "poloniex", mode)
+    return hourly_conversion(spark, bitfinex, poloniex, archive_path, run_ts)
