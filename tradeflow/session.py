@@ -20,13 +20,16 @@ def use_utc(spark: SparkSession) -> None:
 def shared_root(spark: SparkSession) -> str:
     """Return the cluster's shared checkpoint folder.
 
-    It is read from ``spark.checkpoint.dir``. Only when the session names none
-    (a local test session) is a private folder created and registered.
+    It is read from ``spark.checkpoint.dir``. Only a local session that names
+    none gets a private temporary folder; on a cluster every executor must
+    reach the folder, so a missing setting is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="tradeflow-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
