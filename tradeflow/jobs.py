@@ -52,6 +52,10 @@ def _converted(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _db_url(spark: SparkSession, name: str) -> str:
+    # A private in-memory database lives in one JVM: fine for a local
+    # session, wrong on a cluster where executors would each open their own.
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("pass url= with a database every executor can reach")
     return jdbc.embedded_url(f"{name}_{new_work_path(spark, name).rsplit('/', 1)[-1]}")
 
 
