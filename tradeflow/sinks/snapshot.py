@@ -42,16 +42,19 @@ def write_runs(trades_with_run: DataFrame, archive_path: str) -> None:
     write_partitioned(trades_with_run, archive_path, "run_id")
 
 
+_ARCHIVE_SCHEMA = "exchange string, date string, type string, amount string, price string, run_id string"
+
+
 def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:
     """The archive with ``run_id`` as text, whatever the names look like."""
-    return (
-        spark.read.option("basePath", archive_path)
-        .option("recursiveFileLookup", "false")
-        .schema("exchange string, date string, type string, amount string, price string, run_id string")
-        .parquet(archive_path)
-    )
+    return spark.read.option("basePath", archive_path).schema(_ARCHIVE_SCHEMA).parquet(archive_path)
 
 
 def read_snapshot(spark: SparkSession, archive_path: str, run_id: str) -> DataFrame:
-    """One run's trades, read back from its partition (partition pruning)."""
-    return read_archive(spark, archive_path).where(F.col("run_id") == run_id).drop("run_id")
+    """One run's trades, read from its own folder only: the rest of the
+    archive, however many runs it holds, is not even listed."""
+    run_folder = f"{archive_path.rstrip('/')}/run_id={run_id}"
+    return (
+        spark.read.option("basePath", archive_path).schema(_ARCHIVE_SCHEMA).parquet(run_folder)
+        .drop("run_id")
+    )
