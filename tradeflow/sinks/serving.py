@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tradeflow.operators.normalize import distinct_trades
 from tradeflow.operators.stats import hourly_statistics, with_event_time
 from tradeflow.schemas import STATS_COLUMNS, TRADE_COLUMNS
+from tradeflow.session import shared_root
 from tradeflow.sinks.snapshot import write_partitioned
 
 
@@ -38,6 +39,7 @@ def merge_trades(base: DataFrame, new_rows: DataFrame, path: str) -> None:
     # One row per touched day, written once to the checkpoint folder: the
     # semi-join below is pushed into every branch of the union, and each
     # branch would otherwise recompute it from the new rows.
+    shared_root(new_rows.sparkSession)
     touched = (
         with_event_time(new_rows.select(*TRADE_COLUMNS))
         .select(F.substring("date", 1, 10).alias("day")).distinct()
