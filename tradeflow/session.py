@@ -25,6 +25,8 @@ def shared_root(spark: SparkSession) -> str:
     reach the folder, so a missing setting is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if root and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
