@@ -5,7 +5,7 @@ from tradeflow.functions.time import (
     epoch_to_date,
     epoch_to_timestamp,
     hour_label,
-    run_hour_label,
+    run_hour_stamp,
     run_id_for,
     trade_time,
 )
@@ -15,7 +15,7 @@ __all__ = [
     "epoch_to_date",
     "epoch_to_timestamp",
     "hour_label",
-    "run_hour_label",
+    "run_hour_stamp",
     "run_id_for",
     "trade_time",
 ]

@@ -50,7 +50,7 @@ def hour_label(ts: Column | str) -> Column:
     return F.date_format(F.date_trunc("hour", _col(ts)), TRADE_TIME_FORMAT)
 
 
-def run_hour_label(run_ts: datetime) -> Column:
+def run_hour_stamp(run_ts: datetime) -> Column:
     """The label every row of a run's statistics carries: the run's clock
     cut to the hour, ``yyyy-MM-dd HH:00:00``. It is not the trades' time."""
     return F.lit(run_ts.strftime("%Y-%m-%d %H:00:00"))

@@ -190,6 +190,22 @@ def convert_and_publish(spark: SparkSession, tables_dir: str, run_ts: datetime =
     )
 
 
+def batch_pipeline(spark: SparkSession, tables_dir: str, run_ts: datetime = DEFAULT_RUN_TS,
+                   archive_path: str | None = None, url: str | None = None,
+                   table: str = "statistic") -> DataFrame:
+    """The whole batch chain in one call: convert both landing areas,
+    archive the run's snapshot, compute statistics from that snapshot and
+    publish them. The same job as ``convert_and_publish``."""
+    return convert_and_publish(spark, tables_dir, run_ts, archive_path, url, table)
+
+
+def run_hour_stamp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hour label each archived run's statistics carry: the run's clock
+    (its ``yyyyMMddTHHmmss`` id) cut to the hour, one row per run."""
+    runs = _t(spark, tables_dir, "trade_snapshots").select("run_id").distinct()
+    return runs.select("run_id", time_fn.run_id_hour("run_id").alias("date"))
+
+
 def jdbc_statistics(spark: SparkSession, tables_dir: str, run_ts: datetime = DEFAULT_RUN_TS,
                     mode: str = "append", url: str | None = None, table: str = "statistic") -> DataFrame:
     """A run's statistics written to their own database table."""

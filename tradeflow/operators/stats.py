@@ -16,7 +16,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tradeflow.functions.numeric import coerce_numeric
-from tradeflow.functions.time import run_hour_label, run_id_hour, trade_time
+from tradeflow.functions.time import run_hour_stamp, run_id_hour, trade_time
 from tradeflow.operators.normalize import distinct_trades
 from tradeflow.schemas import STATS_COLUMNS
 
@@ -57,7 +57,7 @@ def trade_statistics(trades: DataFrame, run_ts: datetime) -> DataFrame:
     return (
         trades.groupBy("exchange", "type")
         .agg(*stat_measures())
-        .select("exchange", run_hour_label(run_ts).alias("date"), "type",
+        .select("exchange", run_hour_stamp(run_ts).alias("date"), "type",
                 "avg_price", "avg_amount", "sum_amount")
     )
 

@@ -273,6 +273,12 @@ SELECT hour, exchange, buy_volume, sell_volume,
             THEN CAST(buy_volume - sell_volume AS DOUBLE) / CAST(buy_volume + sell_volume AS DOUBLE) END
          AS imbalance
 FROM v""",
+    "batch_pipeline": f"""WITH {_CONVERTED}
+SELECT exchange, {_RUN_HOUR} AS date, type, {_MEASURES} FROM trades GROUP BY exchange, type""",
+    "run_hour_stamp": """SELECT DISTINCT run_id,
+       substr(run_id, 1, 4) || '-' || substr(run_id, 5, 2) || '-' || substr(run_id, 7, 2) || ' '
+       || substr(run_id, 10, 2) || ':00:00' AS date
+FROM trade_snapshots""",
     "land_payloads": "SELECT feed, regexp_replace(body, '[\\r\\n]', ' ', 'g') AS body FROM raw_payloads "
                      "WHERE body IS NOT NULL",
 }
