@@ -12,6 +12,7 @@ from tests import brute_json as bj
 from tests.support import assert_same_rows, spark_rows
 from tradeflow import jobs
 from tradeflow.operators import normalize
+from tradeflow.schemas import FEEDS
 from tradeflow.sources import payloads as src
 from tradeflow.sources.http import fetch_payloads
 
@@ -90,8 +91,7 @@ def test_minute_ingestion_lands_what_it_fetched(spark, data_root, scratch):
             fh.write(r.body)
         rows.append((feed, f"file://{path}", feed, f"landing/{feed}/", f"{feed}_v1", None, True))
     rows.append(("idle", "file:///nowhere", "X/Y", "landing/idle/", "none", None, False))
-    feeds = spark.createDataFrame(rows, "feed string, url string, pair string, landing_path string, "
-                                        "schema_name string, trade_limit int, active boolean")
+    feeds = spark.createDataFrame(rows, FEEDS)
     root = os.path.join(scratch, "landing")
     log = batch.minute_ingestion(spark, feeds, root, os.path.join(scratch, "polls"), timeout=5.0)
     assert sorted(r.feed for r in log.collect()) == sorted(picked)

@@ -72,17 +72,6 @@ LEDGER = StructType(
     ]
 )
 
-PAYLOADS = StructType(
-    [
-        StructField("payload_id", LongType()),
-        StructField("feed", StringType()),
-        StructField("url", StringType()),
-        StructField("status", IntegerType()),
-        StructField("body", StringType()),
-        StructField("error", StringType()),
-    ]
-)
-
 FEEDS = StructType(
     [
         StructField("feed", StringType()),
