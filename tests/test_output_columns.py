@@ -74,6 +74,7 @@ EXPECTED = {
     "late_arrival_report": "feed:string,hour:string,rows:bigint,late_rows:bigint,max_lag_seconds:double",
     "batch_pipeline": STAT,
     "run_hour_stamp": "run_id:string,date:string",
+    "feed_freshness": "feed:string,hour:string,polls:bigint,usable:bigint,minutes_since_usable:double",
     "hourly_vwap": "hour:string,exchange:string,vwap:double,avg_price:double,volume:double,trades:bigint",
     "side_volume_hourly": "hour:string,exchange:string,buy_volume:decimal(38,8),sell_volume:decimal(38,8),"
                           "imbalance:double",

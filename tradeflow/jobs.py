@@ -398,6 +398,12 @@ def feed_health_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.feed_health_hourly(_t(spark, tables_dir, "raw_payloads"))
 
 
+def feed_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed and fetch hour: polls, usable replies and minutes since the
+    latest usable reply at the hour's end."""
+    return quality.feed_freshness(_t(spark, tables_dir, "raw_payloads"))
+
+
 # --- streaming ---------------------------------------------------------------
 
 def _landing_sources(tables_dir: str) -> dict[str, tuple[str, str]]:

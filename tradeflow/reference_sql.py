@@ -279,6 +279,20 @@ SELECT exchange, {_RUN_HOUR} AS date, type, {_MEASURES} FROM trades GROUP BY exc
        substr(run_id, 1, 4) || '-' || substr(run_id, 5, 2) || '-' || substr(run_id, 7, 2) || ' '
        || substr(run_id, 10, 2) || ':00:00' AS date
 FROM trade_snapshots""",
+    "feed_freshness": """WITH p AS (
+  SELECT feed, CAST(fetched_at AS TIMESTAMP) AS fetched_at,
+         coalesce(status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' END, false) AS ok
+  FROM raw_payloads),
+h AS (
+  SELECT feed, date_trunc('hour', fetched_at) AS hour_start, count(*) AS polls,
+         count(*) FILTER (WHERE ok) AS usable, max(CASE WHEN ok THEN fetched_at END) AS last_usable
+  FROM p GROUP BY 1, 2)
+SELECT feed, strftime(hour_start, '%Y-%m-%d %H:%M:%S') AS hour, polls, usable,
+       (epoch_us(hour_start + INTERVAL 1 HOUR)
+        - epoch_us(max(last_usable) OVER (PARTITION BY feed ORDER BY hour_start
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))) / 60000000.0
+         AS minutes_since_usable
+FROM h""",
     "land_payloads": "SELECT feed, regexp_replace(body, '[\\r\\n]', ' ', 'g') AS body FROM raw_payloads "
                      "WHERE body IS NOT NULL",
 }
