@@ -175,20 +175,24 @@ def approx_distinct_trades_hourly(trades: DataFrame, lg_config_k: int = 14) -> D
 
 def hourly_vwap(trades: DataFrame) -> DataFrame:
     """Volume-weighted average price per trade hour and exchange (both
-    sides), over rows whose price and amount both read as decimals: the sum
-    of price times amount over the sum of amount, next to the plain mean the
-    statistics jobs publish. NULL when the counted volume is zero."""
+    sides), beside the plain mean the statistics jobs publish.
+
+    Rows count when price and amount both read as decimals of at most 10
+    integer digits; their products are then exact ``DECIMAL(37,16)`` values,
+    summed exactly, so the result does not depend on row order. ``vwap`` is
+    NULL when the counted volume is zero; ``avg_price`` is the plain mean of
+    all counted prices.
+    """
     price, amount = coerce_numeric("price"), coerce_numeric("amount")
-    both = price.isNotNull() & amount.isNotNull()
-    notional = F.when(both, price.cast("double") * amount.cast("double"))
-    volume = F.when(both, amount)
+    p18, a18 = price.try_cast("decimal(18,8)"), amount.try_cast("decimal(18,8)")
+    both = p18.isNotNull() & a18.isNotNull()
     return (
         with_event_time(trades)
         .groupBy(_hour_of_date().alias("hour"), "exchange")
-        .agg(F.sum(notional).alias("notional"), F.try_sum(volume).alias("volume"),
-             F.count(volume).alias("trades"), mean(price).alias("avg_price"))
+        .agg(F.try_sum(F.when(both, p18 * a18)).alias("notional"), F.try_sum(F.when(both, a18)).alias("volume"),
+             F.count(F.when(both, a18)).alias("trades"), mean(price).alias("avg_price"))
         .select("hour", "exchange",
-                F.try_divide(F.col("notional"), F.col("volume").cast("double")).alias("vwap"),
+                F.try_divide(F.col("notional").cast("double"), F.col("volume").cast("double")).alias("vwap"),
                 "avg_price", F.col("volume").cast("double").alias("volume"), "trades")
     )
 
@@ -202,13 +206,14 @@ def side_volume_hourly(trades: DataFrame) -> DataFrame:
     def side(name: str) -> Column:
         return F.coalesce(F.try_sum(F.when(F.col("type") == name, amount)), F.lit(0).cast("decimal(38,8)"))
 
-    # Decimal(38,8) plus or minus decimal(38,8) loses a digit of scale in
-    # Spark, so the ratio is taken from doubles of the exact sums.
-    buy, sell = F.col("buy_volume").cast("double"), F.col("sell_volume").cast("double")
+    # Narrowed by one digit first, the difference and the sum keep all 8
+    # decimals (decimal(38,8) on both sides would lose one); both are exact.
+    buy, sell = F.col("buy_volume").try_cast("decimal(37,8)"), F.col("sell_volume").try_cast("decimal(37,8)")
+    total = (buy + sell).cast("double")
     return (
         with_event_time(trades)
         .groupBy(_hour_of_date().alias("hour"), "exchange")
         .agg(side("buy").alias("buy_volume"), side("sell").alias("sell_volume"))
         .select("hour", "exchange", "buy_volume", "sell_volume",
-                F.when(buy + sell != 0, (buy - sell) / (buy + sell)).alias("imbalance"))
+                F.when(total != 0, (buy - sell).cast("double") / total).alias("imbalance"))
     )

@@ -253,14 +253,16 @@ UNION ALL SELECT '20240101T123456', * FROM trades""",
 {_hourly('all_rows')}""",
     "hourly_vwap": f"""WITH {_CONVERTED},
 v AS (
-  SELECT {_hour(_ts('date'))} AS hour, exchange, {_num('price')} AS p, {_num('amount')} AS a
+  SELECT {_hour(_ts('date'))} AS hour, exchange, {_num('price')} AS p,
+         TRY_CAST({_num('price')} AS DECIMAL(18, 8)) AS p18, TRY_CAST({_num('amount')} AS DECIMAL(18, 8)) AS a18
   FROM trades WHERE {_ts('date')} IS NOT NULL)
 SELECT hour, exchange,
-       sum(CASE WHEN p IS NOT NULL AND a IS NOT NULL THEN CAST(p AS DOUBLE) * CAST(a AS DOUBLE) END)
-         / nullif(CAST(sum(CASE WHEN p IS NOT NULL THEN a END) AS DOUBLE), 0) AS vwap,
+       CAST(sum(CASE WHEN p18 IS NOT NULL AND a18 IS NOT NULL
+                     THEN CAST(p18 AS DECIMAL(20, 8)) * CAST(a18 AS DECIMAL(20, 8)) END) AS DOUBLE)
+         / nullif(CAST(sum(CASE WHEN p18 IS NOT NULL THEN a18 END) AS DOUBLE), 0) AS vwap,
        {_mean('p')} AS avg_price,
-       CAST(sum(CASE WHEN p IS NOT NULL THEN a END) AS DOUBLE) AS volume,
-       count(CASE WHEN p IS NOT NULL THEN a END) AS trades
+       CAST(sum(CASE WHEN p18 IS NOT NULL THEN a18 END) AS DOUBLE) AS volume,
+       count(CASE WHEN p18 IS NOT NULL THEN a18 END) AS trades
 FROM v GROUP BY hour, exchange""",
     "side_volume_hourly": f"""WITH {_CONVERTED},
 v AS (
