@@ -53,8 +53,9 @@ def _close(a, b) -> bool:
     return a == b
 
 
-def assert_same_rows(actual, expected, columns=None):
-    """Rows equal as multisets; floats within 1e-9 relative."""
+def assert_same_rows(actual, expected, columns=None, exact=False):
+    """Rows equal as multisets; floats within 1e-9 relative, or bit for bit
+    with ``exact``."""
     a = sorted((tuple(_norm(x) for x in r) for r in actual), key=_key)
     e = sorted((tuple(_norm(x) for x in r) for r in expected), key=_key)
     assert len(a) == len(e), f"row count {len(a)} != {len(e)}"
@@ -62,7 +63,8 @@ def assert_same_rows(actual, expected, columns=None):
         assert len(ra) == len(re_)
         for i, (x, y) in enumerate(zip(ra, re_)):
             name = columns[i] if columns else i
-            assert _close(x, y), f"column {name}: {ra} != {re_}"
+            same = (x == y or (x is None and y is None)) if exact else _close(x, y)
+            assert same, f"column {name}: {ra} != {re_}"
 
 
 def spark_rows(df):

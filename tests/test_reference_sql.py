@@ -1,6 +1,7 @@
 """Every job with reference SQL returns the same rows as DuckDB does on the
 same tables, at the smallest scale and on the table copies with nulls,
-repeated rows and repeated keys."""
+repeated rows and repeated keys. Doubles must match bit for bit: means are
+exact decimal sums divided once, so no summation order can creep in."""
 
 from __future__ import annotations
 
@@ -29,4 +30,4 @@ def test_job_matches_reference_sql(spark, data_root, folder, name):
     tables_dir = os.path.join(data_root, folder)
     result = _run_job(spark, name, tables_dir)
     expected = duck(tables_dir).execute(REFERENCE_SQL[name]).fetchall()
-    assert_same_rows(spark_rows(result), expected, result.columns)
+    assert_same_rows(spark_rows(result), expected, result.columns, exact=True)
