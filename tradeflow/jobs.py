@@ -84,7 +84,8 @@ def compact_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def land_payloads(spark: SparkSession, tables_dir: str, landing_root: str | None = None) -> DataFrame:
     """Land fetched bodies as one-line objects under a folder per feed
-    (append only) and return the landed lines."""
+    (append only) and return every line under the landing root: with the
+    default fresh root, exactly the lines this run landed."""
     root = landing_root or new_work_path(spark, "landing")
     payload_src.land_payloads(_t(spark, tables_dir, "raw_payloads"), root)
     return payload_src.read_landed_lines(spark, root)
