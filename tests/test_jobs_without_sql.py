@@ -115,3 +115,20 @@ def test_landing_folders_convert_like_bodies(spark, data_root, folder, scratch):
     src.land_payloads(payloads, root)
     got = batch.convert_landing_folders(spark, root, os.path.join(scratch, "archive"), datetime(2024, 1, 1, 12))
     assert_same_rows(spark_rows(got), spark_rows(jobs.payload_conversion(spark, tables)))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_period_statistics_for_another_range(spark, data_root, folder):
+    from datetime import datetime
+
+    from tests.support import duck
+    from tradeflow.reference_sql import _MEASURES, _ts
+
+    tables = os.path.join(data_root, folder)
+    start, end = datetime(2023, 12, 5, 6), datetime(2023, 12, 9, 18, 30)
+    got = jobs.period_statistics(spark, tables, start, end)
+    sql = f"""WITH d AS (SELECT DISTINCT exchange, date, type, amount, price FROM trade_snapshots)
+    SELECT exchange, '2023-12-05 06:00:00' AS date, type, {_MEASURES} FROM d
+    WHERE {_ts('date')} >= TIMESTAMP '2023-12-05 06:00:00' AND {_ts('date')} < TIMESTAMP '2023-12-09 18:30:00'
+    GROUP BY exchange, type"""
+    assert_same_rows(spark_rows(got), duck(tables).execute(sql).fetchall(), got.columns, exact=True)
