@@ -140,6 +140,5 @@ def test_hourly_conversion_names_its_snapshot_after_the_run_clock(spark, data_ro
     archive = os.path.join(scratch, "archive")
     tables = os.path.join(data_root, "sf0.001")
     got = jobs.hourly_conversion(spark, tables, datetime(2024, 1, 2, 3, 4, 5), archive)
-    assert os.listdir(archive) == ["run_id=20240102T030405"] or sorted(
-        d for d in os.listdir(archive) if d.startswith("run_id=")) == ["run_id=20240102T030405"]
+    assert [d for d in os.listdir(archive) if d.startswith("run_id=")] == ["run_id=20240102T030405"]
     assert_same_rows(spark_rows(got), spark_rows(jobs.union_feeds(spark, tables)))
