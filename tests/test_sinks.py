@@ -142,3 +142,19 @@ def test_hourly_conversion_names_its_snapshot_after_the_run_clock(spark, data_ro
     got = jobs.hourly_conversion(spark, tables, datetime(2024, 1, 2, 3, 4, 5), archive)
     assert [d for d in os.listdir(archive) if d.startswith("run_id=")] == ["run_id=20240102T030405"]
     assert_same_rows(spark_rows(got), spark_rows(jobs.union_feeds(spark, tables)))
+
+
+def test_numeric_quarantine_writes_two_tables(spark, data_root, scratch):
+    from tradeflow import jobs
+
+    out = os.path.join(scratch, "split")
+    result = jobs.numeric_quarantine(spark, os.path.join(data_root, "odd"), out)
+    trades = spark.read.parquet(os.path.join(out, "trades"))
+    quarantined = spark.read.parquet(os.path.join(out, "quarantine"))
+    assert "reason" not in trades.columns
+    assert quarantined.where("reason IS NULL").count() == 0
+    assert {r.reason for r in quarantined.select("reason").distinct().collect()} <= {
+        "price", "amount", "price,amount"}
+    assert trades.count() + quarantined.count() == result.count()
+    assert trades.where("try_cast(price AS decimal(38,8)) IS NULL OR "
+                        "try_cast(amount AS decimal(38,8)) IS NULL").count() == 0
