@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeflow.llm.token_ids import TextEncoder
+from tradeflow.llm.token_ids import shared_encoder
 
 PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
 
@@ -62,7 +62,7 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int = 1, capacity: int =
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = TextEncoder(tokenizer_file)
+        encoder = shared_encoder(tokenizer_file)
         base, opened = TaskContext.get().partitionId() << 33, 0
         waiting: list[tuple] = []
         tokens = 0

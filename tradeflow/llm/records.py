@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradeflow.llm.token_ids import TextEncoder
+from tradeflow.llm.token_ids import shared_encoder
 
 _HEAD = struct.Struct("<QI")
 _DOCUMENT = struct.Struct("<qBB")
@@ -78,7 +78,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         task = TaskContext.get()
         shard, name = task.partitionId(), f"{task.partitionId():05d}-{uuid.uuid4().hex}.records"
-        encoder, store, root = TextEncoder(tokenizer_file), *FileSystem.from_uri(folder)
+        encoder, store, root = shared_encoder(tokenizer_file), *FileSystem.from_uri(folder)
         file, offsets, at, tokens = None, [], 0, 0
         for batch in batches:
             for first in range(0, len(batch), 500):

@@ -182,14 +182,14 @@ def near_components(codes: DataFrame, radius: int = 3, tile: int = 4096, chunk:
     return connected_components(edges)
 
 
-def _grouped(docs: DataFrame, shingle: int, radius: int) -> DataFrame:
-    """``fingerprints`` with the root code of each row's component."""
+def _grouped(docs: DataFrame, shingle: int, radius: int) -> tuple[DataFrame, DataFrame]:
+    """The rows' fingerprints, and the root code of each distinct one."""
     shared_root(docs.sparkSession)
     prints = fingerprints(docs, shingle).checkpoint()  # texts are read once
-    codes = prints.select("fingerprint").distinct()
-    roots = near_components(codes, radius)
-    rooted = codes.join(roots, codes.fingerprint == roots.node, "left").select("fingerprint", F.coalesce("root", "fingerprint").alias("root"))
-    return prints.join(rooted, "fingerprint")
+    codes = prints.groupBy("fingerprint").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("first"))
+    roots = near_components(codes.select("fingerprint"), radius)
+    rooted = codes.join(roots, codes.fingerprint == roots.node, "left")
+    return prints, rooted.select("fingerprint", F.coalesce("root", "fingerprint").alias("root"), "first")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
@@ -202,22 +202,20 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataF
     take part; a component that has only such rows has a null id. An empty
     table gives no rows; other columns are ignored.
     """
-    rows = _grouped(docs, shingle, radius)
-    first = rows.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return rows.join(first, "root").select("doc_id", "fingerprint", "component_id")
+    prints, rooted = _grouped(docs, shingle, radius)
+    first = rooted.groupBy("root").agg(F.min("first")["doc_id"].alias("component_id"))
+    named = rooted.join(first, "root").select("fingerprint", "component_id")
+    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
     """Keep one whole row of each group of near-duplicates: that with the
     smallest doc_id (null last) and, of equal ids, the smallest text hash.
     Rows that agree in both are kept once. Columns stay as they are."""
-    id_key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
-    first = (
-        _grouped(docs, shingle, radius).groupBy("root")
-        .agg(F.min(F.struct(F.col("doc_id").isNull(), id_key.alias("id_key"), "text_hash")).alias("first"))
-        .select("first.id_key", "first.text_hash")
-    )
+    id_key = lambda c: F.coalesce(c.cast("long"), F.lit(-(1 << 63)))
+    first = _grouped(docs, shingle, radius)[1].groupBy("root").agg(F.min("first").alias("first"))
+    first = first.select(id_key(F.col("first.doc_id")).alias("id_key"), "first.text_hash")
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    rows = docs.select(F.struct("*").alias("row"), id_key.alias("id_key"), F.xxhash64(text).alias("text_hash"))
+    rows = docs.select(F.struct("*").alias("row"), id_key(F.col("doc_id")).alias("id_key"), F.xxhash64(text).alias("text_hash"))
     keys = ["id_key", "text_hash"]
     return rows.join(first, keys, "left_semi").dropDuplicates(keys).select("row.*")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 
 import numpy as np
 
@@ -11,6 +12,10 @@ import numpy as np
 # pre-token of the byte-level vocabulary, so texts may be cut there.
 _WORD_START = re.compile(r"(?<=\S) (?=\S)")
 _OTHER_SPACING = re.compile(r" \s|[^\S ] ")
+# A word with marks behind it, perhaps a line's last and the next one's first:
+# all of these parts are pre-tokens of their own.
+_LETTERS = "[A-Za-zÀ-ÖØ-öø-ɏ]+"
+_PARTS = re.compile(rf"( ?{_LETTERS})([^\w\s]*)(?:(\n)({_LETTERS})([^\w\s]*))?")
 
 
 def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
@@ -37,18 +42,32 @@ class TextEncoder:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """One array of unsigned 32-bit ids per text; an empty text has none."""
         words = [self._words(t) for t in texts]
-        new = list(set().union(*words).difference(self._ids))
+        distinct = set().union(*words)
+        new = distinct.difference(self._ids)
         if len(self._ids) + len(new) > self._limit:
-            self._ids = {"": b""}
-            new = list(set().union(*words).difference(self._ids))
-        for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
-            found = self._tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self._ids.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(part, found))
+            self._ids, new = {"": b""}, distinct
+        self._learn(new)
         known = self._ids.__getitem__
         return [np.frombuffer(b"".join(map(known, w)), dtype="<u4") for w in words]
 
+    def _learn(self, words: set[str]) -> None:
+        parts = {w: found.groups("") for w in words if (found := _PARTS.fullmatch(w))}
+        whole = list(words.difference(parts).union(*parts.values()).difference(self._ids))
+        for at in range(0, len(whole), 5_000):
+            batch = whole[at : at + 5_000]
+            found = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
+            self._ids.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(batch, found))
+        known = self._ids.__getitem__
+        self._ids.update([(w, b"".join(map(known, p))) for w, p in parts.items()])
+
     @staticmethod
     def _words(text: str) -> list[str]:
         first, *rest = _WORD_START.split(text) if _OTHER_SPACING.search(text) else text.split(" ")
         return [first, *[" " + w for w in rest]]
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(path: str) -> TextEncoder:
+    """The encoder of this worker process, which keeps its words from task to
+    task."""
+    return TextEncoder(path)
