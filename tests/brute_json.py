@@ -58,19 +58,12 @@ def records(body: str):
         return [None]
     if isinstance(doc, dict):
         return [doc]
-    if any(d is not None and not isinstance(d, dict) for d in doc):
-        return [None]
-    return [d if isinstance(d, dict) else None for d in doc]
+    return [d for d in doc if isinstance(d, dict)]
 
 
 def malformed(body: str) -> bool:
-    """Not one object or one array of objects (nulls allowed) as a whole."""
-    doc = load(body)
-    if isinstance(doc, dict):
-        return False
-    if isinstance(doc, list):
-        return any(d is not None and not isinstance(d, dict) for d in doc)
-    return True
+    """Not an object or an array as a whole."""
+    return not isinstance(load(body), (dict, list))
 
 
 def scan(payloads, fields, integer_fields, strict=False):

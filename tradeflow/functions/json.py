@@ -15,6 +15,8 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructField, Struc
 # JSON number literals that from_json re-renders when read as text: those
 # with a fraction or an exponent, and minus zero.
 _RERENDERED = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+(?:[eE][+-]?[0-9]+)?|[eE][+-]?[0-9]+)|-0(?![0-9])"
+# A JSON string literal.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 # A JSON integer literal, as text.
 _INTEGER = r"^-?(?:0|[1-9][0-9]*)$"
 # What may follow a value inside an object.
@@ -47,11 +49,16 @@ def is_valid_json(body: Column | str) -> Column:
     """True when the body is exactly one JSON value, white space allowed.
 
     Wrapping the body in brackets turns it into an array that has exactly one
-    element only when the body is a single well-formed value; cut-off text,
-    HTML and trailing garbage give NULL or another length.
+    element only when the body is a single well-formed value; cut-off text and
+    HTML give NULL or another length. A body that closes the bracket itself
+    hides what follows, so a second element must be counted too. Spark also
+    reads text in single quotes, which isn't JSON: outside of double-quoted
+    text no single quote may be left.
     """
-    wrapped = F.concat(F.lit("["), _col(body), F.lit("]"))
-    return F.coalesce(F.json_array_length(wrapped) == 1, F.lit(False))
+    b = _col(body)
+    length = lambda end: F.json_array_length(F.concat(F.lit("["), b, F.lit(end)))
+    quotes = (F.instr(b, "'") > 0) & (F.instr(F.regexp_replace(b, _STRING, ""), "'") > 0)
+    return F.coalesce((length("]") == 1) & (length(",0]") == 2) & ~quotes, F.lit(False))
 
 
 def array_length(body: Column | str) -> Column:
@@ -68,8 +75,9 @@ def _quote_numbers(body: Column) -> Column:
     a quoted number keeps its spelling. Integers keep their digits, so only
     numbers with a fraction or exponent, and ``-0``, are quoted.
     """
-    # In valid JSON an unescaped quote followed by a colon always ends a key.
-    key_end = r'(?<!\\)"'
+    # An unescaped quote followed by a colon ends a key, unless it opens a text
+    # value that begins with a colon; such a quote follows a mark, not a name.
+    key_end = r'(?<!\\)(?<![:,\[{]\s{0,9})"'
     pattern = "(" + key_end + r"\s*:\s*)(" + _RERENDERED + ")" + _AFTER_VALUE
     return F.regexp_replace(body, pattern, '$1"$2"')
 
@@ -97,13 +105,17 @@ def json_integer(raw: Column) -> Column:
 def parse_records(body: Column | str, fields: Sequence[str], integer_fields: Sequence[str]) -> Column:
     """Parse a body into an array of records with every field as raw text.
 
-    An array gives its elements, a single object gives one record, invalid
-    JSON gives NULL. Text fields keep the exact spelling of numbers; integer
+    An array gives one record per object in it, a single object gives one
+    record, invalid JSON gives NULL. Text fields keep the exact spelling of numbers; integer
     fields hold the integer's digits, or other text when the value was not a
     JSON integer (see ``json_integer``).
     """
-    schema = ArrayType(StructType([StructField(f, StringType()) for f in fields]))
-    return F.from_json(_prepare(_col(body), integer_fields), schema)
+    record = StructType([StructField(f, StringType()) for f in fields])
+    text = _prepare(_col(body), integer_fields)
+    # An array that also holds other values doesn't parse as records at once.
+    objects = F.filter(F.from_json(text, ArrayType(StringType())), lambda e: e.startswith("{"))
+    mixed = F.transform(objects, lambda e: F.from_json(e, record))
+    return F.coalesce(F.filter(F.from_json(text, ArrayType(record)), lambda r: r.isNotNull()), mixed)
 
 
 def array_elements(body: Column | str, integer_fields: Sequence[str]) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, functions as F
 
@@ -14,6 +14,16 @@ RUN_ID_FORMAT = "yyyyMMdd'T'HHmmss"
 MIN_EPOCH_SECONDS = -62135596800
 MAX_EPOCH_SECONDS = 253402300799
 
+def utc_clock(ts: datetime) -> datetime:
+    """A clock reading as UTC with a zone; one without a zone is UTC already."""
+    return ts.replace(tzinfo=timezone.utc) if ts.tzinfo is None else ts.astimezone(timezone.utc)
+
+
+def utc_literal(ts: datetime) -> Column:
+    """A TIMESTAMP literal that doesn't depend on the machine's own zone."""
+    return F.lit(utc_clock(ts))
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -53,12 +63,12 @@ def hour_label(ts: Column | str) -> Column:
 def run_hour_stamp(run_ts: datetime) -> Column:
     """The label every row of a run's statistics carries: the run's clock
     cut to the hour, ``yyyy-MM-dd HH:00:00``. It is not the trades' time."""
-    return F.lit(run_ts.strftime("%Y-%m-%d %H:00:00"))
+    return F.lit(utc_clock(run_ts).strftime("%Y-%m-%d %H:00:00"))
 
 
 def run_id_for(run_ts: datetime) -> str:
     """Snapshot name of a run: ``yyyyMMddTHHmmss`` of its start."""
-    return run_ts.strftime("%Y%m%dT%H%M%S")
+    return utc_clock(run_ts).strftime("%Y%m%dT%H%M%S")
 
 
 def run_id_hour(run_id: Column | str) -> Column:

@@ -181,23 +181,32 @@ def hourly_conversion(spark: SparkSession, tables_dir: str, run_ts: datetime = D
 
 def convert_and_publish(spark: SparkSession, tables_dir: str, run_ts: datetime = DEFAULT_RUN_TS,
                         archive_path: str | None = None, url: str | None = None,
-                        table: str = "statistic") -> DataFrame:
+                        table: str = "statistic", properties: dict[str, str] | None = None) -> DataFrame:
     """Convert, archive, compute statistics from the snapshot and append
     them to the serving table (a private in-memory database by default)."""
     b, p = _landing(spark, tables_dir)
     return batch.convert_and_publish(
         spark, b, p, archive_path or new_work_path(spark, "archive"), run_ts,
-        url or _db_url(spark, "serving"), table,
+        url or _db_url(spark, "serving"), table, properties=properties,
     )
 
 
+def landed_conversion(spark: SparkSession, landing_root: str, run_ts: datetime = DEFAULT_RUN_TS,
+                      archive_path: str | None = None) -> DataFrame:
+    """The hourly job over the JSON objects that ``minute_ingestion`` lands:
+    ``landing_root`` holds a folder ``feed=<name>`` for each feed. Archives the
+    run's snapshot and returns it."""
+    use_utc(spark)
+    return batch.convert_landing_folders(spark, landing_root, archive_path or new_work_path(spark, "archive"), run_ts)
+
+
 def batch_pipeline(spark: SparkSession, tables_dir: str, run_ts: datetime = DEFAULT_RUN_TS,
                    archive_path: str | None = None, url: str | None = None,
-                   table: str = "statistic") -> DataFrame:
+                   table: str = "statistic", properties: dict[str, str] | None = None) -> DataFrame:
     """The whole batch chain in one call: convert both landing areas,
     archive the run's snapshot, compute statistics from that snapshot and
     publish them. The same job as ``convert_and_publish``."""
-    return convert_and_publish(spark, tables_dir, run_ts, archive_path, url, table)
+    return convert_and_publish(spark, tables_dir, run_ts, archive_path, url, table, properties)
 
 
 def run_hour_stamp(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -208,17 +217,18 @@ def run_hour_stamp(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def jdbc_statistics(spark: SparkSession, tables_dir: str, run_ts: datetime = DEFAULT_RUN_TS,
-                    mode: str = "append", url: str | None = None, table: str = "statistic") -> DataFrame:
+                    mode: str = "append", url: str | None = None, table: str = "statistic",
+                    properties: dict[str, str] | None = None) -> DataFrame:
     """A run's statistics written to their own database table."""
     return batch.publish_statistics(spark, _converted(spark, tables_dir), run_ts,
-                                    url or _db_url(spark, "serving"), table, mode)
+                                    url or _db_url(spark, "serving"), table, mode, properties)
 
 
 def ledger_load(spark: SparkSession, tables_dir: str, url: str | None = None,
-                table: str = "ledger") -> DataFrame:
+                table: str = "ledger", properties: dict[str, str] | None = None) -> DataFrame:
     """Converted trades appended to the typed ledger table."""
     return batch.ledger_load(spark, _converted(spark, tables_dir), url or _db_url(spark, "ledger"),
-                             new_work_path(spark, "ledger_rows"), table)
+                             new_work_path(spark, "ledger_rows"), table, properties)
 
 
 def hourly_runs_backfill(spark: SparkSession, tables_dir: str, archive_path: str | None = None) -> DataFrame:

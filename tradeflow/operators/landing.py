@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from tradeflow.functions.time import epoch_to_timestamp, hour_label, trade_time
+from tradeflow.functions.time import epoch_to_timestamp, hour_label, trade_time, utc_literal
 from tradeflow.schemas import TRADE_COLUMNS
 
 
@@ -116,7 +116,7 @@ def consumed_objects(bitfinex: DataFrame, poloniex: DataFrame, listed_at: dateti
     """
     def listed(df: DataFrame, feed: str) -> DataFrame:
         return (
-            df.where(F.col("landed_at") <= F.lit(listed_at))
+            df.where(F.col("landed_at") <= utc_literal(listed_at))
             .groupBy("object_name").agg(F.count(F.lit(1)).alias("rows"))
             .select(F.lit(feed).alias("feed"), "object_name", "rows")
         )

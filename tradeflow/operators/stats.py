@@ -16,14 +16,20 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tradeflow.functions.numeric import coerce_numeric
-from tradeflow.functions.time import run_hour_stamp, run_id_hour, trade_time
+from tradeflow.functions.time import run_hour_stamp, run_id_hour, trade_time, utc_clock, utc_literal
 from tradeflow.operators.normalize import distinct_trades
 from tradeflow.schemas import STATS_COLUMNS
 
 
+def total(value: Column) -> Column:
+    """Sum as a DOUBLE: of the exact decimal sum, or of doubles once that has
+    more than 30 integer digits. NULL only when nothing counts."""
+    return F.coalesce(F.try_sum(value).cast("double"), F.sum(value.cast("double")))
+
+
 def mean(value: Column) -> Column:
-    """Exact decimal sum over the count, as a DOUBLE; NULL when empty."""
-    return F.try_divide(F.try_sum(value).cast("double"), F.count(value))
+    """Sum over the count, as a DOUBLE; NULL when empty."""
+    return F.try_divide(total(value), F.count(value))
 
 
 def stat_measures() -> list[Column]:
@@ -31,7 +37,7 @@ def stat_measures() -> list[Column]:
     return [
         mean(price).alias("avg_price"),
         mean(amount).alias("avg_amount"),
-        F.try_sum(amount).cast("double").alias("sum_amount"),
+        total(amount).alias("sum_amount"),
     ]
 
 
@@ -94,13 +100,14 @@ def period_statistics(trades: DataFrame, start: datetime, end: datetime) -> Data
     """Statistics per (exchange, type) over distinct trades with
     ``start <= event_time < end``; ``date`` is ``start``.
 
-    A plain text range on ``date`` is added first: for well-formed dates it
-    selects the same rows, and it reaches the Parquet scan as a pushed filter.
+    Both clocks are UTC unless they carry a zone. A plain text range on
+    ``date``, in whole seconds and so no narrower, is added first: it reaches
+    the Parquet scan as a pushed filter.
     """
-    lo, hi = start.strftime("%Y-%m-%d %H:%M:%S"), end.strftime("%Y-%m-%d %H:%M:%S")
-    pruned = trades.where((F.col("date") >= lo) & (F.col("date") < hi))
+    lo, hi = (utc_clock(t).strftime("%Y-%m-%d %H:%M:%S") for t in (start, end))
+    pruned = trades.where((F.col("date") >= lo) & (F.col("date") <= hi))
     ranged = with_event_time(distinct_trades(pruned)).where(
-        (F.col("event_time") >= F.lit(start)) & (F.col("event_time") < F.lit(end))
+        (F.col("event_time") >= utc_literal(start)) & (F.col("event_time") < utc_literal(end))
     )
     return (
         ranged.groupBy("exchange", "type")
@@ -124,20 +131,26 @@ def restate_run_statistics(archive: DataFrame) -> DataFrame:
 
 def exchange_spread_hourly(trades: DataFrame) -> DataFrame:
     """Per trade hour, each exchange's mean price (both sides) and the
-    difference; hours where either mean is missing are left out."""
-    price = coerce_numeric("price")
+    difference; hours where either mean is missing are left out.
 
-    def exchange_mean(name: str) -> Column:
-        return mean(F.when(F.col("exchange") == name, price))
+    The difference is taken between exact fractions and divided once, so
+    means that are close lose no digits."""
+    price = coerce_numeric("price")
+    names = ("bitfinex", "poloniex")
+    of = {name: F.when(F.col("exchange") == name, price) for name in names}
+    wide = {f"{n}_{k}": c for n in names for k, c in (
+        ("sum", F.try_sum(of[n]).try_cast("decimal(27,8)")), ("count", F.count(of[n]).cast("decimal(10,0)")))}
+    crossed = (F.col("bitfinex_sum") * F.col("poloniex_count")).try_cast("decimal(37,8)") - (
+        F.col("poloniex_sum") * F.col("bitfinex_count")).try_cast("decimal(37,8)")
+    exact = crossed.cast("double") / (F.col("bitfinex_count") * F.col("poloniex_count")).cast("double")
 
     return (
         with_event_time(trades)
         .groupBy(_hour_of_date().alias("hour"))
-        .agg(exchange_mean("bitfinex").alias("bitfinex_avg"),
-             exchange_mean("poloniex").alias("poloniex_avg"))
+        .agg(*(mean(of[n]).alias(f"{n}_avg") for n in names), *(c.alias(n) for n, c in wide.items()))
         .where(F.col("bitfinex_avg").isNotNull() & F.col("poloniex_avg").isNotNull())
         .select("hour", "bitfinex_avg", "poloniex_avg",
-                (F.col("bitfinex_avg") - F.col("poloniex_avg")).alias("spread"))
+                F.coalesce(exact, F.col("bitfinex_avg") - F.col("poloniex_avg")).alias("spread"))
     )
 
 
@@ -177,34 +190,39 @@ def hourly_vwap(trades: DataFrame) -> DataFrame:
     """Volume-weighted average price per trade hour and exchange (both
     sides), beside the plain mean the statistics jobs publish.
 
-    Rows count when price and amount both read as decimals of at most 10
-    integer digits; their products are then exact ``DECIMAL(37,16)`` values,
-    summed exactly, so the result does not depend on row order. ``vwap`` is
+    Rows count when price and amount both read as decimals. Products of values
+    with at most 10 integer digits are exact ``DECIMAL(37,16)`` values, summed
+    exactly; those of longer ones are added as doubles. ``vwap`` is
     NULL when the counted volume is zero; ``avg_price`` is the plain mean of
     all counted prices.
     """
     price, amount = coerce_numeric("price"), coerce_numeric("amount")
     p18, a18 = price.try_cast("decimal(18,8)"), amount.try_cast("decimal(18,8)")
-    both = p18.isNotNull() & a18.isNotNull()
+    both = price.isNotNull() & amount.isNotNull()
+    short = p18.isNotNull() & a18.isNotNull()
+    long = F.sum(F.when(both & ~short, price.cast("double") * amount.cast("double")))
+    exact = total(F.when(short, p18 * a18))
     return (
         with_event_time(trades)
         .groupBy(_hour_of_date().alias("hour"), "exchange")
-        .agg(F.try_sum(F.when(both, p18 * a18)).alias("notional"), F.try_sum(F.when(both, a18)).alias("volume"),
-             F.count(F.when(both, a18)).alias("trades"), mean(price).alias("avg_price"))
+        .agg((F.coalesce(exact, F.lit(0.0)) + F.coalesce(long, F.lit(0.0))).alias("notional"),
+             total(F.when(both, amount)).alias("volume"), F.count(F.when(both, amount)).alias("trades"), mean(price).alias("avg_price"))
         .select("hour", "exchange",
-                F.try_divide(F.col("notional").cast("double"), F.col("volume").cast("double")).alias("vwap"),
-                "avg_price", F.col("volume").cast("double").alias("volume"), "trades")
+                F.try_divide("notional", "volume").alias("vwap"),
+                "avg_price", "volume", "trades")
     )
 
 
 def side_volume_hourly(trades: DataFrame) -> DataFrame:
     """Buy and sell volume per trade hour and exchange, and the imbalance
     ``(buy - sell) / (buy + sell)``. Sides are matched exactly (``buy``,
-    ``sell``); other spellings count in neither."""
+    ``sell``); other spellings count in neither. A volume too large for
+    ``DECIMAL(38,8)`` is NULL, never 0."""
     amount = coerce_numeric("amount")
 
     def side(name: str) -> Column:
-        return F.coalesce(F.try_sum(F.when(F.col("type") == name, amount)), F.lit(0).cast("decimal(38,8)"))
+        of = F.when(F.col("type") == name, amount)
+        return F.when(F.count(of) == 0, F.lit(0).cast("decimal(38,8)")).otherwise(F.try_sum(of))
 
     # Narrowed by one digit first, the difference and the sum keep all 8
     # decimals (decimal(38,8) on both sides would lose one); both are exact.

@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tradeflow.functions.json import is_valid_json
 from tradeflow.functions.time import run_id_for
 from tradeflow.operators.archive import compact_by_day, compaction_report
 from tradeflow.operators.ledger import typed_ledger
@@ -83,7 +84,7 @@ def ledger_load(
     single database connection."""
     typed_ledger(trades).write.mode("overwrite").parquet(staging_path)
     staged = spark.read.parquet(staging_path)
-    jdbc.write_table(staged, url, table, "append", properties, jdbc.LEDGER_COLUMN_TYPES)
+    jdbc.append_ledger(staged, url, table, properties)
     return staged.select(*LEDGER_COLUMNS)
 
 
@@ -155,7 +156,7 @@ def quarantine_malformed(
     ``records_path``). Returns the quarantine table."""
     bad = malformed_bodies(payloads).select("payload_id", "feed", "status", "body")
     bad.write.mode("overwrite").parquet(quarantine_path)
-    good = payloads.join(spark.read.parquet(quarantine_path).select("payload_id"), "payload_id", "left_anti")
+    good = payloads.where(is_valid_json("body"))
     for feed in ("bitfinex", "poloniex"):
         scan_records(good, feed).write.mode("overwrite").parquet(f"{records_path}/feed={feed}")
     return spark.read.parquet(quarantine_path)

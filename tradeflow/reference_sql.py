@@ -123,9 +123,13 @@ FROM trade_snapshots GROUP BY run_id, exchange, type""",
 h AS (
   SELECT {_hour(_ts('date'))} AS hour,
          {_mean(f"CASE WHEN exchange = 'bitfinex' THEN {_num('price')} END")} AS bitfinex_avg,
-         {_mean(f"CASE WHEN exchange = 'poloniex' THEN {_num('price')} END")} AS poloniex_avg
+         {_mean(f"CASE WHEN exchange = 'poloniex' THEN {_num('price')} END")} AS poloniex_avg,
+         CAST(sum(CASE WHEN exchange = 'bitfinex' THEN {_num('price')} END) AS DECIMAL(27,8)) AS bs,
+         CAST(count(CASE WHEN exchange = 'bitfinex' THEN {_num('price')} END) AS DECIMAL(10,0)) AS bn,
+         CAST(sum(CASE WHEN exchange = 'poloniex' THEN {_num('price')} END) AS DECIMAL(27,8)) AS ps,
+         CAST(count(CASE WHEN exchange = 'poloniex' THEN {_num('price')} END) AS DECIMAL(10,0)) AS pn
   FROM trades WHERE {_ts('date')} IS NOT NULL GROUP BY 1)
-SELECT hour, bitfinex_avg, poloniex_avg, bitfinex_avg - poloniex_avg AS spread
+SELECT hour, bitfinex_avg, poloniex_avg, CAST(bs * pn - ps * bn AS DOUBLE) / CAST(bn * pn AS DOUBLE) AS spread
 FROM h WHERE bitfinex_avg IS NOT NULL AND poloniex_avg IS NOT NULL""",
     "hourly_price_range": f"""WITH {_CONVERTED}
 SELECT {_hour(_ts('date'))} AS date, exchange, type, min({_num('price')}) AS min_price,

@@ -16,7 +16,7 @@ from tradeflow.operators.normalize import distinct_trades
 from tradeflow.operators.stats import hourly_statistics, with_event_time
 from tradeflow.schemas import STATS_COLUMNS, TRADE_COLUMNS
 from tradeflow.session import shared_root
-from tradeflow.sinks.snapshot import write_partitioned
+from tradeflow.sinks.snapshot import read_or_empty, write_partitioned
 
 
 def _with_day(stats: DataFrame) -> DataFrame:
@@ -53,4 +53,5 @@ def merge_trades(base: DataFrame, new_rows: DataFrame, path: str) -> None:
 
 
 def read_serving_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*STATS_COLUMNS)
+    schema = "exchange string, date string, type string, avg_price double, avg_amount double, sum_amount double, day string"
+    return read_or_empty(spark, path, schema).select(*STATS_COLUMNS)

@@ -9,7 +9,8 @@ splits a partition that holds a large share of the rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 
 def write_partitioned(
@@ -31,10 +32,27 @@ def write_partitioned(
     )
 
 
+def write_folder(df: DataFrame, path: str, column: str, value: object) -> None:
+    """Replace one ``column=value`` partition by the rows of ``df``. Unlike a
+    partitioned write this leaves a readable folder even without rows."""
+    df.write.mode("overwrite").option("compression", "snappy").parquet(f"{path.rstrip('/')}/{column}={value}")
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: str, base_path: str | None = None) -> DataFrame:
+    """Read a Parquet folder; one that no run has written yet has no rows."""
+    try:
+        return spark.read.option("basePath", base_path or path).schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def write_snapshot(trades: DataFrame, archive_path: str, run_id: str) -> None:
-    """Archive one run's trades under ``run_id``, replacing only that run.
-    One file per writing task; no extra shuffle."""
-    write_partitioned(trades.withColumn("run_id", F.lit(run_id)), archive_path, "run_id", rebalance=False)
+    """Archive one run's trades under ``run_id``, replacing only that run: also
+    by nothing, if there are no trades. One file per writing task; no extra
+    shuffle."""
+    write_folder(trades, archive_path, "run_id", run_id)
 
 
 def write_runs(trades_with_run: DataFrame, archive_path: str) -> None:
@@ -47,7 +65,7 @@ _ARCHIVE_SCHEMA = "exchange string, date string, type string, amount string, pri
 
 def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:
     """The archive with ``run_id`` as text, whatever the names look like."""
-    return spark.read.option("basePath", archive_path).schema(_ARCHIVE_SCHEMA).parquet(archive_path)
+    return read_or_empty(spark, archive_path, _ARCHIVE_SCHEMA)
 
 
 def read_snapshot(spark: SparkSession, archive_path: str, run_id: str) -> DataFrame:
