@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -56,7 +57,7 @@ class TextEncoder:
         for at in range(0, len(whole), 5_000):
             batch = whole[at : at + 5_000]
             found = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            self._ids.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(batch, found))
+            self._ids.update((w, array("I", e.ids).tobytes()) for w, e in zip(batch, found))
         known = self._ids.__getitem__
         self._ids.update([(w, b"".join(map(known, p))) for w, p in parts.items()])
 
