@@ -32,7 +32,7 @@ class TextEncoder:
     until ``cached_words`` are known; then the memory starts afresh.
     """
 
-    def __init__(self, path: str, cached_words: int = 500_000):
+    def __init__(self, path: str, cached_words: int = 800_000):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
