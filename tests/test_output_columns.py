@@ -78,6 +78,11 @@ EXPECTED = {
     "hourly_vwap": "hour:string,exchange:string,vwap:double,avg_price:double,volume:double,trades:bigint",
     "side_volume_hourly": "hour:string,exchange:string,buy_volume:decimal(38,8),sell_volume:decimal(38,8),"
                           "imbalance:double",
+    "landed_json_runs": STAT,
+    "minute_candles": "feed:string,minute:string,open:decimal(38,8),high:decimal(38,8),low:decimal(38,8),"
+                      "close:decimal(38,8),volume:decimal(38,8),trades:bigint",
+    "missed_trades_report": "feed:string,payload_before:bigint,payload_after:bigint,last_trade_before:string,"
+                            "first_trade_after:string",
     "fetch_payloads": "feed:string,url:string,status:int,body:string,error:string",
 }
 

@@ -59,12 +59,19 @@ def test_ledger_is_its_own_table(spark, data_root, scratch):
     ledger = batch.ledger_load(spark, trades, url, os.path.join(scratch, "staged"))
     assert ledger.count() == trades.count()
     in_db = jdbc.read_table(spark, url, "ledger")
+    assert in_db.select("id").distinct().dropna().count() == trades.count()  # the database numbers the rows
     in_db = in_db.select("exchange", "transaction_date", "transaction_type",
                          in_db["amount"].cast("decimal(38,8)"), in_db["price"].cast("decimal(38,8)"))
     assert_same_rows(spark_rows(in_db), spark_rows(ledger))
     assert jdbc.read_table(spark, url, "statistic").count() == stats.trade_statistics(trades, RUN_TS).count()
 
 
+def test_ledger_holds_long_amounts(spark, scratch):
+    trades, url = _trades(spark, [("x", "2024-01-01 00:00:00", "buy", "1234567890123456789012345.5", "1")]), jdbc.embedded_url("ledger_long")
+    batch.ledger_load(spark, trades, url, os.path.join(scratch, "staged"))
+    assert float(jdbc.read_table(spark, url, "ledger").first()["amount"]) == 1234567890123456789012345.5
+
+
 def test_serving_merge_is_idempotent(spark, data_root, scratch):
     archive = spark.read.parquet(os.path.join(data_root, "sf0.001", "trade_snapshots.parquet"))
     landed = _trades(spark, [
@@ -74,9 +81,9 @@ def test_serving_merge_is_idempotent(spark, data_root, scratch):
     ])
     path = os.path.join(scratch, "serving")
     serving.create_serving_table(archive, path)
-    serving.merge_trades(archive, landed, path)
+    serving.merge_trades(landed, path)
     once = spark_rows(serving.read_serving_table(spark, path))
-    serving.merge_trades(archive, landed, path)
+    serving.merge_trades(landed, path)
     twice = spark_rows(serving.read_serving_table(spark, path))
     assert_same_rows(twice, once)
     direct = stats.hourly_statistics(distinct_trades(archive.drop("run_id").unionByName(landed)))
@@ -117,16 +124,16 @@ def test_write_runs_keeps_other_runs(spark, scratch):
     assert got == [("r1", "9"), ("r2", "2")]
 
 
-def test_sequential_merges_with_a_growing_base(spark, data_root, scratch):
+def test_sequential_merges_keep_earlier_ones(spark, data_root, scratch):
     archive = spark.read.parquet(os.path.join(data_root, "sf0.001", "trade_snapshots.parquet")).drop("run_id")
     first = _trades(spark, [("bitfinex", "2024-02-01 00:05:00", "buy", "1.0", "100.0")])
     second = _trades(spark, [("bitfinex", "2024-02-01 00:50:00", "buy", "3.0", "200.0"),
                              ("poloniex", "2023-12-01 00:10:00", "sell", "2.0", "37000.0")])
     path = os.path.join(scratch, "serving")
     serving.create_serving_table(archive, path)
-    serving.merge_trades(archive, first, path)
+    serving.merge_trades(first, path)
     grown = archive.unionByName(first)
-    serving.merge_trades(grown, second, path)
+    serving.merge_trades(second, path)
     got = spark_rows(serving.read_serving_table(spark, path))
     expected = stats.hourly_statistics(distinct_trades(grown.unionByName(second)))
     assert_same_rows(got, spark_rows(expected))

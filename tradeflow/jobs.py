@@ -20,7 +20,7 @@ from tradeflow.functions import numeric as numeric_fn
 from tradeflow.functions import time as time_fn
 from tradeflow.operators import archive as archive_ops
 from tradeflow.operators import landing as landing_ops
-from tradeflow.operators import normalize, quality, stats, trade_ids
+from tradeflow.operators import candles, missed, normalize, quality, stats, trade_ids
 from tradeflow.operators.ledger import typed_ledger as to_ledger
 from tradeflow.plans import batch
 from tradeflow.schemas import TRADE_COLUMNS
@@ -200,6 +200,19 @@ def landed_conversion(spark: SparkSession, landing_root: str, run_ts: datetime =
     return batch.convert_landing_folders(spark, landing_root, archive_path or new_work_path(spark, "archive"), run_ts)
 
 
+def landed_json_runs(spark: SparkSession, tables_dir: str, landing_root: str | None = None, archive_path: str | None = None,
+                     url: str | None = None, table: str = "statistic", properties: dict[str, str] | None = None,
+                     run_ts: datetime | None = None, remove_landed: bool = False) -> DataFrame:
+    """Land every fetched body as a JSON object, convert the objects run after
+    run (or only those of ``run_ts``) and append each run's statistics to the
+    serving table, which is returned. ``remove_landed`` removes the objects
+    afterwards."""
+    return batch.landed_json_runs(
+        spark, _t(spark, tables_dir, "raw_payloads"), landing_root or new_work_path(spark, "landing"),
+        archive_path or new_work_path(spark, "archive"), url or _db_url(spark, "serving"), table, properties, run_ts, remove_landed,
+    )
+
+
 def batch_pipeline(spark: SparkSession, tables_dir: str, run_ts: datetime = DEFAULT_RUN_TS,
                    archive_path: str | None = None, url: str | None = None,
                    table: str = "statistic", properties: dict[str, str] | None = None) -> DataFrame:
@@ -281,7 +294,7 @@ def hourly_stats_merge(spark: SparkSession, tables_dir: str, table_path: str | N
     b, p = _landing(spark, tables_dir)
     landed = normalize.union_feeds(normalize.bitfinex_trades(b), normalize.poloniex_trades(p))
     serving.create_serving_table(archive, path)
-    serving.merge_trades(archive, landed, path)
+    serving.merge_trades(landed, path)
     return serving.read_serving_table(spark, path)
 
 
@@ -352,6 +365,11 @@ def side_volume_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.side_volume_hourly(_converted(spark, tables_dir))
 
 
+def minute_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open, high, low, close, volume and trade count per feed and minute."""
+    return candles.minute_candles(*_landing(spark, tables_dir))
+
+
 # --- archive reports ---------------------------------------------------------
 
 def run_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -394,6 +412,12 @@ def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing_ops.late_arrival_report(*_landing(spark, tables_dir))
 
 
+def missed_trades_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Successive responses of a feed that share no trade, so that trades
+    between them may be lost."""
+    return missed.missed_trades(_t(spark, tables_dir, "raw_payloads"))
+
+
 def payload_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every fetched response classified by kind, layout and record count."""
     return quality.payload_validation(_t(spark, tables_dir, "raw_payloads"))
@@ -433,7 +457,8 @@ def ingest_once(spark: SparkSession, tables_dir: str, work_path: str | None = No
     use_utc(spark)
     work = work_path or new_work_path(spark, "ingest")
     streams.ingest_once(spark, _landing_sources(tables_dir), f"{work}/archive", f"{work}/checkpoint",
-                        max_files_per_trigger=max_files_per_trigger, clean_source=clean_source)
+                        max_files_per_trigger=max_files_per_trigger, clean_source=clean_source,
+                        consumed_path=f"{work}/consumed")
     archived = spark.read.parquet(f"{work}/archive")
     return archived.select("feed", *TRADE_COLUMNS).distinct()
 
@@ -442,11 +467,16 @@ def _replay_input(spark: SparkSession, tables_dir: str) -> DataFrame:
     return normalize.mapped_landing(*_landing(spark, tables_dir), "object_name", "landed_at", event_time=True)
 
 
-def stream_distinct_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The rows the streaming deduplication (one landed object per
-    micro-batch, 10-minute watermark per feed) keeps over the whole landing
-    history, computed in batch."""
-    return replay.replay_distinct_trades(_replay_input(spark, tables_dir))
+def stream_distinct_trades(spark: SparkSession, tables_dir: str, work_path: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Deduplicate the landing streams, leaving out rows more than 10 minutes
+    late for their feed; returns all rows emitted so far. Running again on the
+    same ``work_path`` goes on from its checkpoint and repeats no row."""
+    use_utc(spark)
+    work = work_path or new_work_path(spark, "stream_distinct")
+    streams.stream_distinct_trades(spark, _landing_sources(tables_dir), f"{work}/out", f"{work}/checkpoint",
+                                   max_files_per_trigger=max_files_per_trigger)
+    return spark.read.parquet(f"{work}/out").select(*replay.KEY_COLUMNS)
 
 
 def stream_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,9 +14,10 @@ from tradeflow.functions.time import run_id_hour, trade_time
 from tradeflow.schemas import TRADE_COLUMNS
 
 
-def well_formed_date(date_col: str = "date") -> Column:
+def well_formed_date(date: Column | str = "date") -> Column:
     """The date text when it is a real ``yyyy-MM-dd HH:mm:ss`` time, else NULL."""
-    return F.when(trade_time(date_col).isNotNull(), F.col(date_col))
+    text = F.col(date) if isinstance(date, str) else date
+    return F.when(trade_time(text).isNotNull(), text)
 
 
 def trade_day(date_col: str = "date") -> Column:

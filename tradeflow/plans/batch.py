@@ -4,21 +4,23 @@ caller and returns what it wrote, read back."""
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tradeflow.functions.json import is_valid_json
-from tradeflow.functions.time import run_id_for
+from tradeflow.functions.time import RUN_ID_FORMAT, run_id_for
 from tradeflow.operators.archive import compact_by_day, compaction_report
 from tradeflow.operators.ledger import typed_ledger
 from tradeflow.operators.normalize import bitfinex_trades, convert_feeds, poloniex_trades
 from tradeflow.operators.quality import numeric_reason
-from tradeflow.operators.stats import trade_statistics
+from tradeflow.operators.stats import restate_run_statistics, trade_statistics
 from tradeflow.schemas import LEDGER_COLUMNS, STATS_COLUMNS, TRADE_COLUMNS
+from tradeflow.session import remove_folder
 from tradeflow.sinks import jdbc
-from tradeflow.sinks.snapshot import read_archive, read_snapshot, write_partitioned, write_runs, write_snapshot
+from tradeflow.sinks.snapshot import read_archive, read_or_empty, read_snapshot, write_partitioned, write_runs, write_snapshot
 from tradeflow.sources.http import fetch_payloads
 from tradeflow.sources.payloads import land_payloads, malformed_bodies, read_landed, scan_records
 
@@ -101,13 +103,44 @@ def hourly_runs_backfill(
     each run converts its own rows (distinct per run and feed), and all runs
     are archived in one write, one snapshot per run id. Re-running replaces
     only the runs written. Returns the archive."""
-    run_id = F.date_format(run_hour(), "yyyyMMdd'T'HHmmss").alias("run_id")
+    run_id = F.date_format(run_hour(), RUN_ID_FORMAT).alias("run_id")
     b = bitfinex_trades(bitfinex.select(run_id, *bitfinex.columns), "run_id").distinct()
     p = poloniex_trades(poloniex.select(run_id, *poloniex.columns), "run_id").distinct()
     write_runs(b.unionByName(p), archive_path)
     return read_archive(spark, archive_path).select("run_id", *TRADE_COLUMNS)
 
 
+def landed_json_runs(
+    spark: SparkSession, payloads: DataFrame, landing_root: str, archive_path: str, url: str, table: str = "statistic",
+    properties: dict[str, str] | None = None, run_ts: datetime | None = None, remove_landed: bool = False,
+) -> DataFrame:
+    """The hourly job on JSON objects, run after run: land each response body as
+    its own object, convert the objects of every run, archive one snapshot per
+    run and append the runs' statistics, labelled with their hour, to the
+    serving table, which is returned.
+
+    An object belongs to the first full hour after it was fetched; ``run_ts``
+    limits the job to that hour's run. Objects go to a new folder of this call
+    inside ``landing_root``; with ``remove_landed`` that folder is removed once
+    the snapshots are committed. Repeating a run replaces its own snapshot only,
+    but appends its statistics again."""
+    run_id = F.date_format(run_hour("fetched_at"), RUN_ID_FORMAT)
+    due = payloads.withColumn("run_id", run_id)
+    if run_ts:
+        due = due.where(F.col("run_id") == run_id_for(run_ts)[:11] + "0000")
+    folder = f"{landing_root.rstrip('/')}/{uuid.uuid4().hex}"
+    land_payloads(due, folder, "run_id")
+    landed = read_or_empty(spark, folder, "value string, feed string, run_id string", source="text").withColumnRenamed("value", "body")
+    b = bitfinex_trades(scan_records(landed, "bitfinex", key="run_id"), "run_id").distinct()
+    p = poloniex_trades(scan_records(landed, "poloniex", key="run_id"), "run_id").distinct()
+    write_runs(b.unionByName(p), archive_path)
+    written = read_archive(spark, archive_path).join(landed.select("run_id").distinct(), "run_id", "left_semi")
+    jdbc.write_table(restate_run_statistics(written).select(*STATS_COLUMNS), url, table, "append", properties)
+    if remove_landed:
+        remove_folder(spark, folder)
+    return jdbc.read_table(spark, url, table, properties).select(*STATS_COLUMNS)
+
+
 def snapshot_run(
     spark: SparkSession, bitfinex: DataFrame, poloniex: DataFrame, archive_path: str, run_ts: datetime
 ) -> DataFrame:

@@ -255,6 +255,18 @@ UNION ALL SELECT '20240101T123456', * FROM trades""",
     UNION ALL SELECT {_B_MAP} FROM bitfinex_trades
     UNION ALL SELECT {_P_MAP} FROM poloniex_trades))
 {_hourly('all_rows')}""",
+    "minute_candles": f"""WITH t AS (
+  SELECT DISTINCT * FROM (
+    SELECT 'bitfinex' AS feed, tid AS id, {_ts(_epoch('timestamp'))} AS time, {_num('price')} AS price,
+           {_num('amount')} AS amount FROM bitfinex_trades
+    UNION ALL
+    SELECT 'poloniex', CASE WHEN regexp_full_match(globalTradeID, '[0-9]+') THEN TRY_CAST(globalTradeID AS BIGINT) END,
+           {_ts('date')}, {_num('rate')}, {_num('amount')} FROM poloniex_trades)
+  WHERE time IS NOT NULL AND price IS NOT NULL)
+SELECT feed, strftime(date_trunc('minute', time), '%Y-%m-%d %H:%M:%S') AS minute,
+       first(price ORDER BY time, id NULLS LAST, price) AS open, max(price) AS high, min(price) AS low,
+       last(price ORDER BY time, id NULLS LAST, price) AS close, sum(amount) AS volume, count(*) AS trades
+FROM t GROUP BY feed, date_trunc('minute', time)""",
     "hourly_vwap": f"""WITH {_CONVERTED},
 v AS (
   SELECT {_hour(_ts('date'))} AS hour, exchange, {_num('price')} AS p,

@@ -1,57 +1,56 @@
 """The hourly statistics serving table, kept correct by upserts.
 
-The table is Parquet partitioned by trade ``day``. Its statistics are always
-recomputed from trades, never by averaging means. A merge finds the days
-that new trade rows touch, recomputes those days from the trade base plus
-the new rows (distinct on the five columns), and replaces just those day
-partitions; other days stay as they are. Merging the same rows again gives
-the same table.
+The table's folder holds ``trades``, the distinct trades merged so far, and
+``statistics``, both as Parquet partitioned by trade ``day``. Statistics are
+always recomputed from trades, never by averaging means. A merge adds new trades
+to the days they fall on, recomputes those days and replaces just their
+partitions; other days are neither read nor written. Merging the same rows again
+gives the same table, which also mends a merge that broke off half-way.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tradeflow.operators.normalize import distinct_trades
 from tradeflow.operators.stats import hourly_statistics, with_event_time
 from tradeflow.schemas import STATS_COLUMNS, TRADE_COLUMNS
 from tradeflow.session import shared_root
 from tradeflow.sinks.snapshot import read_or_empty, write_partitioned
 
+_TRADES = "exchange string, date string, type string, amount string, price string, day string"
+_STATISTICS = "exchange string, date string, type string, avg_price double, avg_amount double, sum_amount double, day string"
 
-def _with_day(stats: DataFrame) -> DataFrame:
-    return stats.withColumn("day", F.substring("date", 1, 10))
+
+def _with_day(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("day", F.substring("date", 1, 10))
+
+
+def _dated(trades: DataFrame) -> DataFrame:
+    """Distinct trades that have a day; others are in no hour's statistics."""
+    return _with_day(with_event_time(trades.select(*TRADE_COLUMNS)).drop("event_time")).distinct()
 
 
 def create_serving_table(trades: DataFrame, path: str) -> None:
     """Build the table from a trade base (such as the whole archive)."""
-    write_partitioned(_with_day(hourly_statistics(distinct_trades(trades))), path, "day")
-
-
-def merge_trades(base: DataFrame, new_rows: DataFrame, path: str) -> None:
-    """Upsert the hours touched by ``new_rows``: keys in those days are
-    recomputed in place and new keys inserted.
-
-    ``base`` must hold every trade merged before (in the hourly pipeline,
-    the archive, which already holds earlier runs' snapshots); a touched day
-    is rebuilt from ``base`` plus ``new_rows``, so rows merged earlier but
-    missing from ``base`` would drop out of that day."""
-    # One row per touched day, written once to the checkpoint folder: the
-    # semi-join below is pushed into every branch of the union, and each
-    # branch would otherwise recompute it from the new rows.
-    shared_root(new_rows.sparkSession)
-    touched = (
-        with_event_time(new_rows.select(*TRADE_COLUMNS))
-        .select(F.substring("date", 1, 10).alias("day")).distinct()
-        .checkpoint()
-    )
-    candidates = base.select(*TRADE_COLUMNS).unionByName(new_rows.select(*TRADE_COLUMNS))
-    in_touched = candidates.withColumn("day", F.substring("date", 1, 10)).join(
-        touched, "day", "left_semi"
-    )
-    write_partitioned(_with_day(hourly_statistics(distinct_trades(in_touched))), path, "day")
+    write_partitioned(_dated(trades), f"{path}/trades", "day")
+    merged = read_or_empty(trades.sparkSession, f"{path}/trades", _TRADES)
+    write_partitioned(_with_day(hourly_statistics(merged.drop("day"))), f"{path}/statistics", "day")
+
+
+def merge_trades(new_rows: DataFrame, path: str) -> None:
+    """Upsert the hours touched by ``new_rows``: their keys are recomputed in
+    place and new keys inserted."""
+    spark = new_rows.sparkSession
+    shared_root(spark)
+    new = _dated(new_rows).checkpoint()
+    days = [r.day for r in new.select("day").distinct().collect()]  # calendar days: few, whatever the input
+    if not days:
+        return
+    in_days = read_or_empty(spark, f"{path}/trades", _TRADES).where(F.col("day").isin(days))
+    write_partitioned(in_days.unionByName(new).distinct(), f"{path}/trades", "day")
+    merged = read_or_empty(spark, f"{path}/trades", _TRADES).where(F.col("day").isin(days))
+    write_partitioned(_with_day(hourly_statistics(merged.drop("day"))), f"{path}/statistics", "day")
 
 
 def read_serving_table(spark: SparkSession, path: str) -> DataFrame:
-    schema = "exchange string, date string, type string, avg_price double, avg_amount double, sum_amount double, day string"
-    return read_or_empty(spark, path, schema).select(*STATS_COLUMNS)
+    return read_or_empty(spark, f"{path}/statistics", _STATISTICS).select(*STATS_COLUMNS)

@@ -2,29 +2,25 @@
 
 Writes use dynamic partition overwrite, so writing a run replaces that run's
 partition only and a retried or repeated run is idempotent; other runs stay
-untouched. Rows are rebalanced on the partition column before writing, so
-each partition gets a few well-sized files instead of one per task, and AQE
-splits a partition that holds a large share of the rows.
+untouched. Before a write of many partitions, rows are sorted into ranges of
+the partition column and a hash of the row: small partitions get one file or
+two, and one that holds a large share of the rows is spread over many tasks.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
 def write_partitioned(
-    df: DataFrame, path: str, column: str, compression: str = "snappy", rebalance: bool = True
+    df: DataFrame, path: str, column: str, compression: str = "snappy"
 ) -> None:
-    """Replace the ``column`` partitions present in ``df`` under ``path``.
-
-    ``rebalance`` shuffles rows by the partition column first; leave it off
-    when ``df`` holds a single partition value, where every task already
-    writes into the same folder.
-    """
-    out = df.hint("rebalance", column) if rebalance else df
+    """Replace the ``column`` partitions present in ``df`` under ``path``. There
+    are as many writing tasks as the session has shuffle partitions."""
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        out.write.mode("overwrite")
+        df.repartitionByRange(tasks, column, F.xxhash64(*df.columns)).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", compression)
         .partitionBy(column)
@@ -38,10 +34,10 @@ def write_folder(df: DataFrame, path: str, column: str, value: object) -> None:
     df.write.mode("overwrite").option("compression", "snappy").parquet(f"{path.rstrip('/')}/{column}={value}")
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: str, base_path: str | None = None) -> DataFrame:
-    """Read a Parquet folder; one that no run has written yet has no rows."""
+def read_or_empty(spark: SparkSession, path: str, schema: str, source: str = "parquet") -> DataFrame:
+    """Read a folder; one that no run has written yet has no rows."""
     try:
-        return spark.read.option("basePath", base_path or path).schema(schema).parquet(path)
+        return spark.read.schema(schema).load(path, format=source)
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
