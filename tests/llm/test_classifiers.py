@@ -51,6 +51,16 @@ def test_a_single_insult_in_a_long_text_counts(spark):
     assert model.score([clean + " gronk gronk snorfle", clean]).round().tolist() == [1, 0]
 
 
+def test_insults_of_few_documents_are_learnt(spark):
+    rng = random.Random(7)
+    made = [_toxic(rng) for _ in range(400)]
+    made += [(f"{sentence(rng, 60)} zwurbel {sentence(rng, 30)}", 1) for _ in range(4)]  # an invented insult of a rarer language
+    docs = spark.createDataFrame([(i, t, "s", 0) for i, (t, _) in enumerate(made)], DOCS)
+    model = toxicity.fit(docs, spark.createDataFrame([(i, y) for i, (_, y) in enumerate(made)], "doc_id long, label int"))
+    assert "zwurbel" in model.vocabulary
+    assert model.score([f"{sentence(rng, 40)} zwurbel {sentence(rng, 40)}" for _ in range(20)]).round().mean() > 0.8
+
+
 def test_windows_cover_every_word():
     counts = np.array([0, 1, 31, 32, 33, 56, 57, 500])
     starts, sizes, first = toxicity.windows_of(counts)

@@ -151,13 +151,13 @@ def split(texts: list[str]) -> tuple[list[str], np.ndarray]:
     return [w for words in each for w in words], np.fromiter(map(len, each), np.int64, len(each))
 
 
-def fit(docs: DataFrame, labels: DataFrame, limit: int = 3000, longest: int = 6000, epochs: int = 12) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, limit: int = 3000, longest: int = 6000, epochs: int = 30) -> ToxicityModel:
     """Learn from at most ``limit`` documents of at most ``longest``
     characters; ``labels(doc_id, label)`` has 1 for toxic ones. The vocabulary
-    is the words that at least eight of them share."""
+    is the words that at least four of them share."""
     sample = labelled_sample(docs, labels, limit, longest).toPandas()
     shared = Counter(w for t in sample["text"] for w in set(_WORD.findall(t.lower())))
-    model = ToxicityModel({w: i for i, w in enumerate(sorted(w for w, n in shared.items() if n >= 8), 1)})
+    model = ToxicityModel({w: i for i, w in enumerate(sorted(w for w, n in shared.items() if n >= 4), 1)})
     if sample["label"].nunique() == 2:
         model.learn(sample["text"].tolist(), sample["label"].to_numpy(), epochs)
     return model
