@@ -11,7 +11,7 @@ reported as that kind.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -28,8 +28,14 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
-# Other strings that may identify someone: at least six characters with a digit.
-_OTHER = re.compile(r"(?<![\w.@/-])[^\W\d_.@/-]*+[\w.@/-]*?[0-9][\w.@/-]*+")
+# Other strings that may identify someone have at least six characters: words
+# with a digit, or built like an address (a.b, a/b, a@b, @a); a (at) b; and
+# groups of digits, up to 19 in all, joined by blanks, brackets, dots and such.
+_WORD = re.compile(r"(?<![\w.@/-])[^\W\d_]*+(?=[\w.@/-]*?(?:[0-9@]|[./][^\W_]))[\w.@/-]++")
+_AT = re.compile(r"[(\[] ?[Aa][Tt] ?[)\]]")
+_BEFORE_AT = re.compile(r"[\w.+-]{1,64}+ ?\Z")
+_AFTER_AT = re.compile(r" ?[\w.-]++")
+_GROUPS = re.compile(r"(?<![\w.@/+-])\+?(?:\([0-9]++\)|[0-9]++)(?:[ ()./-]{1,3}+[0-9]++(?!\w))*+(?!\w)")
 
 _SPANS = "array<struct<start:long,kind:int,end:long>>"
 _FOUND = f"doc_id long, text_hash long, base {_SPANS}, context array<struct<start:long,end:long,kind:int,value:string,patterns:array<string>>>"
@@ -72,20 +78,46 @@ def _patterns(text: str, start: int, end: int) -> list[str]:
     return out + [f"{before[-1]} _ {after[0]}"] if before and after else out
 
 
+def _free(spans: Iterable[tuple[int, int]], text: str, base: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
+    """Those of ordered ``spans`` that touch no span of ``base`` and are long
+    enough, without punctuation at their end."""
+    at = reach = 0
+    for start, end in spans:
+        while at < len(base) and base[at][0] < end:
+            reach = max(reach, base[at][2])
+            at += 1
+        end = start + len(text[start:end].rstrip(".-/"))
+        if start >= reach and end - start >= 6:
+            yield start, end
+
+
+def _spelled_at(text: str) -> Iterator[tuple[int, int]]:
+    """Addresses whose @ is spelled (at) or [at]."""
+    for m in _AT.finditer(text):
+        low = max(0, m.start() - 65)
+        before, after = _BEFORE_AT.search(text[low : m.start()]), _AFTER_AT.match(text, m.end())
+        if before and after:
+            yield low + before.start(), after.end()
+
+
 def _in_context(text: str, base: list[tuple[int, int, int]]) -> list[tuple]:
-    """Seeds, and other strings outside of them, with their patterns."""
+    """Seeds, and other strings outside of them, with their patterns.
+
+    Words inside joined digits or a spelled address are strings too, but only
+    in patterns that the whole doesn't have."""
     found = [(s, e, k, text[s:e].lower(), _patterns(text, s, e)) for s, k, e in base]
-    if _DIGIT.search(text):
-        spans, at = base, 0
-        reach = 0
-        for m in _OTHER.finditer(text):
-            while at < len(spans) and spans[at][0] < m.end():
-                reach = max(reach, spans[at][2])
-                at += 1
-            value = m[0].rstrip(".-/")
-            if m.start() >= reach and len(value) >= 6:
-                end = m.start() + len(value)
-                found.append((m.start(), end, None, value.lower(), _patterns(text, m.start(), end)))
+    joined = [m.span() for m in _GROUPS.finditer(text) if sum(map(str.isdigit, m[0])) <= 19] if _DIGIT.search(text) else []
+    wholes = [(s, e, _patterns(text, s, e)) for s, e in sorted([*_free(joined, text, base), *_free(_spelled_at(text), text, base)])]
+    found += [(s, e, None, text[s:e].lower(), p) for s, e, p in wholes]
+    at = 0
+    for start, end in _free((m.span() for m in _WORD.finditer(text)), text, base):
+        while at < len(wholes) and wholes[at][1] <= start:
+            at += 1
+        patterns = _patterns(text, start, end)
+        if at < len(wholes) and wholes[at][0] < end:
+            patterns = [p for p in patterns if p not in wholes[at][2]]
+        if patterns:
+            found.append((start, end, None, text[start:end].lower(), patterns))
     return found
 
 
