@@ -146,9 +146,11 @@ def trusted_patterns(found: DataFrame, rounds: int = 3, trust: float = 0.8, supp
 
     A pattern's trust in a kind is the mean belief that the distinct strings
     it encloses are of that kind, counting one more string that isn't. Seeds
-    are believed fully, other strings as much as their best pattern is trusted
-    in the round before. A pattern needs ``support`` distinct seeds, so chance
-    neighbours of a single identifier prove nothing.
+    are believed fully, other strings as much as the best pattern around them
+    that was trusted in an earlier round. Trust is settled once it reaches
+    ``trust``, and patterns below it lend none, so neither a pattern nor two
+    around the same strings can raise themselves. A pattern needs ``support``
+    distinct seeds, so chance neighbours of a single identifier prove nothing.
     """
     edges = stored(
         found.select(F.explode("context").alias("c"))
@@ -157,18 +159,18 @@ def trusted_patterns(found: DataFrame, rounds: int = 3, trust: float = 0.8, supp
     )
     seeded = edges.dropna(subset=["kind"]).groupBy("pattern", "kind").agg(F.count("*").alias("seeds")).where(F.col("seeds") >= support)
     size = edges.groupBy("pattern").agg(F.count_distinct("value").alias("size"))
-    scores = seeded.join(size, "pattern").withColumn("trust", F.col("seeds") / (F.col("size") + 1))
+    scores = stored(seeded.join(size, "pattern"), "pattern-scores")
+    unknown = edges.where("kind is null").select("pattern", "value")
+    score = lambda gained: (F.col("seeds") + gained) / (F.col("size") + 1)
+    trusted = scores.select("pattern", "kind", score(F.lit(0.0)).alias("trust")).where(F.col("trust") >= trust)
     for _ in range(rounds - 1):
-        unknown = edges.where("kind is null").select("pattern", "value")
-        belief = unknown.join(scores, "pattern").groupBy("value", "kind").agg(F.max("trust").alias("belief"))
+        belief = unknown.join(trusted, "pattern").groupBy("value", "kind").agg(F.max("trust").alias("belief"))
         gained = unknown.join(belief, "value").groupBy("pattern", "kind").agg(F.sum("belief").alias("gained"))
-        scores = stored(
-            scores.join(gained, ["pattern", "kind"], "left")
-            .select("pattern", "kind", "seeds", "size", ((F.col("seeds") + F.coalesce("gained", F.lit(0.0))) / (F.col("size") + 1)).alias("trust")),
-            "pattern-scores",
-        )
+        raised = scores.join(trusted, ["pattern", "kind"], "left_anti").join(gained, ["pattern", "kind"])
+        raised = raised.select("pattern", "kind", score(F.col("gained")).alias("trust")).where(F.col("trust") >= trust)
+        trusted = stored(trusted.unionByName(raised), "trusted-patterns")
     best = Window.partitionBy("pattern").orderBy(F.desc("trust"), "kind")
-    return scores.where(F.col("trust") >= trust).withColumn("nth", F.row_number().over(best)).where("nth = 1").select("pattern", "kind")
+    return trusted.withColumn("nth", F.row_number().over(best)).where("nth = 1").select("pattern", "kind")
 
 
 def discovered(found: DataFrame) -> DataFrame:
