@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.llm import jobs, mixing, packing, personal_data, simhash, toxicity
-from tradeflow.llm.storage import stored
+from tradeflow.llm.storage import in_written_order, stored
 from tradeflow.llm.token_ids import tokenizer_path
 from tradeflow.sources.tables import read_table
 
@@ -38,8 +38,9 @@ def in_mixed_order(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def in_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of all documents, packed into sequences."""
-    return packing.pack(docs, tokenizer_path())
+    """Token ids of all documents, packed into sequences that follow the order
+    in which the stage before wrote them."""
+    return packing.pack(in_written_order(docs), tokenizer_path())
 
 
 STAGES = [

@@ -2,6 +2,7 @@ import random
 
 import corpus_pipeline
 from tests.llm.corpus import DOCS, ODD_TEXTS, sentence
+from tradeflow.llm import mixing
 
 
 def test_stages_decide_and_pass_documents_on(spark, scratch):
@@ -30,3 +31,25 @@ def test_stages_decide_and_pass_documents_on(spark, scratch):
     assert masked.text == "write to <EMAIL> or call" and masked.n_chars == len(masked.text)
     assert kept["near-duplicates"] == kept["personal data"] == kept["mixing"] == kept["packing"]
     assert corpus_pipeline.run(spark, scratch).agg({"length": "sum"}).first()[0] > 0
+
+
+def test_sequences_follow_the_mixture_over_unequal_files(spark, scratch):
+    rng = random.Random(5)
+    # The large source fills the mixture's end, and its long texts the largest files.
+    rows = [(i, sentence(rng, 400 if i < 900 else 5), "large" if i < 900 else f"small{i % 3}", 0) for i in range(1200)]
+    docs = spark.createDataFrame(rows, DOCS)
+    place = {r.doc_id: (r.slot, r.position) for r in mixing.mix(docs).collect()}
+    merge = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merge, "false")
+    try:
+        corpus_pipeline.in_mixed_order(spark, docs, scratch).write.parquet(f"{scratch}/mixed")
+        mixed = spark.read.parquet(f"{scratch}/mixed")
+        assert len(mixed.inputFiles()) > 3
+        pieces = corpus_pipeline.in_sequences(spark, mixed, scratch).select("doc_id", "sequence_id").collect()
+    finally:
+        spark.conf.unset(merge)
+    tasks = {}
+    for r in pieces:
+        tasks.setdefault(r.sequence_id >> 33, []).append(place[r.doc_id])
+    stretches = [(min(tasks[t]), max(tasks[t])) for t in sorted(tasks)]
+    assert len(stretches) > 3 and all(a[1] < b[0] for a, b in zip(stretches, stretches[1:]))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tradeflow.session import new_work_path
 
@@ -16,3 +17,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_work_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def in_written_order(files: DataFrame) -> DataFrame:
+    """Rows of a Parquet folder, as just read, in the order one job wrote them.
+
+    A scan takes up large files first, so rows that were sorted when written
+    don't come back sorted. Part numbers of more than five digits make names
+    longer, so shorter names go first.
+    """
+    name = F.col("_metadata.file_name")
+    return files.orderBy(F.length(name), name, "_metadata.row_index")
