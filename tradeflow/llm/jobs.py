@@ -1,9 +1,9 @@
 """Corpus jobs. Each takes a session and the folder holding the input tables
 (``<name>.parquet``), works on a whole table and returns a DataFrame.
 
-Tables read: ``documents`` (doc_id, text, source, ...), ``labels`` (doc_id,
-quality, toxic), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id,
-embedding). Intermediate files go to the shared folder that the session names
+Tables read: ``documents`` (doc_id, text, lang, source, ...), ``labels``
+(doc_id, quality, toxic), ``pages`` (page_id, url, html), ``benchmark`` (text) and
+``embeddings`` (vec_id, embedding, label). Intermediate files go to the shared folder that the session names
 in ``spark.checkpoint.dir``.
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeflow.llm import hamming_search, main_text, mixing, packing, personal_data, quality, records, simhash, spotsigs, toxicity
+from tradeflow.llm import collocations, hamming_search, importance, main_text, mixing, packing, personal_data, quality, records, simhash, spotsigs, toxicity, vector_groups
 from tradeflow.llm.token_ids import tokenizer_path
 from tradeflow.session import new_work_path
 from tradeflow.sources.tables import read_table
@@ -108,3 +108,19 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SpotSigs fingerprint of every document, held against an edited copy and
     against the next document."""
     return spotsigs.compare_with_next(read_table(spark, tables_dir, "documents"))
+
+
+def document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by their likeness to the benchmark's
+    texts, with the weight and score of every document."""
+    return importance.resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of nearly equal embeddings of one label, and which of each to keep."""
+    return vector_groups.near_duplicates(read_table(spark, tables_dir, "embeddings"))
