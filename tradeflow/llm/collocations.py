@@ -66,7 +66,7 @@ def _routed(lang: str, ids: np.ndarray, words: list[bytes], hashes: np.ndarray,
             yield lang, int(r), runs.shape[1], text, counts[own].astype("<i8").tobytes()
 
 
-def route_suffixes(docs: DataFrame, longest: int, routes: int, held_tokens: int = 3_000_000) -> DataFrame:
+def route_suffixes(docs: DataFrame, longest: int, routes: int, held_tokens: int = 1_000_000) -> DataFrame:
     """Suffixes of ``docs(lang, text)`` counted within stretches of about
     ``held_tokens`` words: for each language, route and length, the words of all
     distinct ones in a row and their counts."""
@@ -159,7 +159,7 @@ def _count_route(group: pd.DataFrame, longest: int, least: int) -> pd.DataFrame:
     return pd.DataFrame({"lang": group["lang"].iloc[0], "words": [*phrases, []], "n": [*totals.tolist(), all_words]})
 
 
-def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10, route_bytes: int = 4 << 20) -> DataFrame:
+def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10, route_bytes: int = 2 << 20) -> DataFrame:
     """Words and phrases of up to ``longest`` words that occur ``least`` times or
     more in a language: ``lang, words, n``. Rows without words add up to the
     number of all words. There is a route for each ``route_bytes`` of text."""
