@@ -31,6 +31,7 @@ from tradeflow.sources.http import fetch_payloads as fetch
 from tradeflow.sources.tables import read_table
 from tradeflow.streaming import jobs as streams
 from tradeflow.streaming import replay
+from tradeflow.streaming.sources import read_landing
 
 # Default run clock of the hourly jobs; callers pass their own.
 DEFAULT_RUN_TS = datetime(2024, 1, 1, 12, 34, 56)
@@ -479,6 +480,25 @@ def stream_distinct_trades(spark: SparkSession, tables_dir: str, work_path: str
     return spark.read.parquet(f"{work}/out").select(*replay.KEY_COLUMNS)
 
 
+def stream_landed_objects(spark: SparkSession, landing_root: str, work_path: str | None = None,
+                          max_files_per_trigger: int | None = None, differences_path: str | None = None) -> DataFrame:
+    """``stream_distinct_trades`` over ``bitfinex`` and ``poloniex`` folders below
+    ``landing_root`` that hold a Parquet file for each landed object. Returns all
+    rows emitted so far. With ``differences_path``, rows in which they differ from
+    a batch replay of the same objects are written there: none, if all is well."""
+    use_utc(spark)
+    work = work_path or new_work_path(spark, "stream_objects")
+    folders = {feed: f"{landing_root.rstrip('/')}/{feed}" for feed in ("bitfinex", "poloniex")}
+    streams.stream_distinct_trades(spark, {feed: (path, None) for feed, path in folders.items()}, f"{work}/out", f"{work}/checkpoint",
+                                   max_files_per_trigger=max_files_per_trigger)
+    emitted = spark.read.parquet(f"{work}/out").select(*replay.KEY_COLUMNS)
+    if differences_path:
+        objects = (read_landing(spark, feed, path) for feed, path in folders.items())
+        landed = normalize.mapped_landing(*objects, "object_name", "landed_at", event_time=True)
+        replay.differing_rows(emitted, landed).write.mode("overwrite").parquet(differences_path)
+    return emitted
+
+
 def stream_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows the streaming deduplication drops as late, per feed and hour."""
     return replay.replay_late_rows(_replay_input(spark, tables_dir))
