@@ -72,7 +72,8 @@ def nearest(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
             .select("query", "segment", F.explode(_flips(longest, radius)).alias("flip"), "own")
             .select("query", "segment", F.col("own").bitwiseXOR(F.col("flip")).alias("value"))
         )
-        met = probes.join(index, ["segment", "value"]).select("query", "code", "size", "first").distinct()
+        # Flipping multiplies the probes, which Spark doesn't foresee: they are never broadcast.
+        met = probes.join(index.hint("merge"), ["segment", "value"]).select("query", "code", "size", "first").distinct()
         met = met.withColumn("distance", F.bit_count(F.col("query").bitwiseXOR(F.col("code"))))
         met = _first(met, ["query"], ["distance", "first"], wanted)
         found = stored(met if found is None else found.unionByName(met).distinct(), "codes-found")
