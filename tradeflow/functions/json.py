@@ -75,10 +75,11 @@ def _quote_numbers(body: Column) -> Column:
     a quoted number keeps its spelling. Integers keep their digits, so only
     numbers with a fraction or exponent, and ``-0``, are quoted.
     """
-    # An unescaped quote followed by a colon ends a key, unless it opens a text
-    # value that begins with a colon; such a quote follows a mark, not a name.
-    key_end = r'(?<!\\)(?<![:,\[{]\s{0,9})"'
-    pattern = "(" + key_end + r"\s*:\s*)(" + _RERENDERED + ")" + _AFTER_VALUE
+    # Each match starts where the last one ended and steps over whole string
+    # literals, so what a text value holds is never taken for a key.
+    number = r"\s*:\s*(?:" + _RERENDERED + ")" + _AFTER_VALUE
+    skipped = r'(?:[^"]++|' + _STRING + "(?!" + number + "))*+"
+    pattern = r"\G(" + skipped + _STRING + r"\s*:\s*)(" + _RERENDERED + ")" + _AFTER_VALUE
     return F.regexp_replace(body, pattern, '$1"$2"')
 
 

@@ -523,3 +523,21 @@ def stream_ledger_append(spark: SparkSession, tables_dir: str, url: str | None =
     streams.stream_ledger_append(spark, _landing_sources(tables_dir), db, table, f"{work}/checkpoint",
                                  staging_path=f"{work}/appended")
     return spark.read.parquet(f"{work}/appended").drop("batch")
+
+
+_RESPONSES = "payload_id long, feed string, url string, object_name string, fetched_at timestamp, status int, body string, error string"
+
+
+def live_ledger(spark: SparkSession, tables_dir: str, url: str | None = None, table: str = "live_ledger",
+                work_path: str | None = None, properties: dict[str, str] | None = None) -> DataFrame:
+    """Take up new poll responses: land each body as its own object, then add the
+    trade rows that no earlier response held to the ledger table, which is
+    returned without its ids. Running again on the same ``work_path`` and database
+    goes on from there and adds nothing twice."""
+    use_utc(spark)
+    work = work_path or new_work_path(spark, "live_ledger")
+    db = url or _db_url(spark, "ledger")
+    responses = streams.stream_session(spark).readStream.schema(_RESPONSES).option("pathGlobFilter", "raw_payloads.parquet").parquet(tables_dir)
+    streams.land_responses(spark, responses, f"{work}/landing", f"{work}/landing_checkpoint")
+    streams.live_ledger(spark, f"{work}/landing", db, table, f"{work}/checkpoint", f"{work}/appended", properties)
+    return jdbc.read_ledger(spark, db, table, properties)

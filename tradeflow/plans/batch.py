@@ -133,8 +133,14 @@ def landed_json_runs(
     landed = read_or_empty(spark, folder, "value string, feed string, run_id string", source="text").withColumnRenamed("value", "body")
     b = bitfinex_trades(scan_records(landed, "bitfinex", key="run_id"), "run_id").distinct()
     p = poloniex_trades(scan_records(landed, "poloniex", key="run_id"), "run_id").distinct()
-    write_runs(b.unionByName(p), archive_path)
-    written = read_archive(spark, archive_path).join(landed.select("run_id").distinct(), "run_id", "left_semi")
+    trades, due_runs = b.unionByName(p).persist(StorageLevel.MEMORY_AND_DISK), landed.select("run_id").distinct()
+    try:
+        write_runs(trades, archive_path)
+        for run in due_runs.join(trades, "run_id", "left_anti").collect():  # hours without a trade
+            write_snapshot(trades.drop("run_id").limit(0), archive_path, run.run_id)
+    finally:
+        trades.unpersist()
+    written = read_archive(spark, archive_path).join(due_runs, "run_id", "left_semi")
     jdbc.write_table(restate_run_statistics(written).select(*STATS_COLUMNS), url, table, "append", properties)
     if remove_landed:
         remove_folder(spark, folder)
