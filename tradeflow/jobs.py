@@ -14,18 +14,18 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tradeflow.functions import numeric as numeric_fn
 from tradeflow.functions import time as time_fn
 from tradeflow.operators import archive as archive_ops
 from tradeflow.operators import landing as landing_ops
-from tradeflow.operators import candles, missed, normalize, quality, stats, trade_ids
+from tradeflow.operators import candles, missed, normalize, priced, quality, stats, trade_ids
 from tradeflow.operators.ledger import typed_ledger as to_ledger
 from tradeflow.plans import batch
 from tradeflow.schemas import TRADE_COLUMNS
-from tradeflow.session import new_work_path, use_utc
-from tradeflow.sinks import jdbc, serving
+from tradeflow.session import new_work_path, path_exists, use_utc
+from tradeflow.sinks import jdbc, partial_stats, price_sketches, serving
 from tradeflow.sources import payloads as payload_src
 from tradeflow.sources.http import fetch_payloads as fetch
 from tradeflow.sources.tables import read_table
@@ -299,6 +299,26 @@ def hourly_stats_merge(spark: SparkSession, tables_dir: str, table_path: str | N
     return serving.read_serving_table(spark, path)
 
 
+def archive_new_trades(spark: SparkSession, tables_dir: str, archive_path: str | None = None) -> DataFrame:
+    """Archive each hourly run's trade rows that neither the earlier archive nor a
+    run before it holds; returns the rows archived so far at ``archive_path``."""
+    b, p = _landing(spark, tables_dir)
+    return batch.archive_new_trades(spark, _t(spark, tables_dir, "trade_snapshots"), b, p, archive_path or new_work_path(spark, "archive"))
+
+
+def hourly_stats_incremental(spark: SparkSession, tables_dir: str, archive_path: str | None = None, table_path: str | None = None) -> DataFrame:
+    """The statistics of ``hourly_stats_merge``, kept as sums and counts: the
+    earlier archive is summed up once, then only each run's new trades."""
+    path = table_path or new_work_path(spark, "hourly_sums")
+    if not path_exists(spark, f"{path}/run_id=earlier"):
+        earlier = normalize.distinct_trades(_t(spark, tables_dir, "trade_snapshots"))
+        partial_stats.add_runs(earlier.withColumn("run_id", F.lit("earlier")), path)
+    landed_from = F.min(F.date_format(batch.run_hour(), time_fn.RUN_ID_FORMAT))
+    first = min(filter(None, (t.agg(landed_from).first()[0] for t in _landing(spark, tables_dir))), default="")
+    partial_stats.add_runs(archive_new_trades(spark, tables_dir, archive_path).where(F.col("run_id") >= first), path)
+    return partial_stats.read_statistics(spark, path)
+
+
 # --- statistics --------------------------------------------------------------
 
 def trade_statistics(spark: SparkSession, tables_dir: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
@@ -371,6 +391,30 @@ def minute_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return candles.minute_candles(*_landing(spark, tables_dir))
 
 
+def other_exchange_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every trade beside the price that the other exchange last paid then."""
+    return priced.other_exchange_price(*_landing(spark, tables_dir))
+
+
+def hourly_price_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The price of each feed for every hour; hours without trades carry the
+    last one forward."""
+    return priced.hourly_price_series(*_landing(spark, tables_dir))
+
+
+def trading_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bursts in which a feed trades without a pause of more than a minute."""
+    return priced.trading_bursts(*_landing(spark, tables_dir))
+
+
+def daily_price_quantiles(spark: SparkSession, tables_dir: str, sketches_path: str | None = None) -> DataFrame:
+    """Median and outer percentiles of archived prices per exchange, for each day
+    and over all days, from sketches stored at ``sketches_path``."""
+    path = sketches_path or new_work_path(spark, "price_sketches")
+    price_sketches.write_sketches(_t(spark, tables_dir, "trade_snapshots"), path)
+    return price_sketches.read_quantiles(spark, path)
+
+
 # --- archive reports ---------------------------------------------------------
 
 def run_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from tradeflow.functions.numeric import coerce_numeric
-from tradeflow.functions.time import TRADE_TIME_FORMAT, epoch_to_timestamp, trade_time
+from tradeflow.functions.time import TRADE_TIME_FORMAT
+from tradeflow.operators.priced import place, priced_trades
 
 
 def minute_candles(bitfinex: DataFrame, poloniex: DataFrame) -> DataFrame:
@@ -19,19 +19,11 @@ def minute_candles(bitfinex: DataFrame, poloniex: DataFrame) -> DataFrame:
     Replays are combined before and after the first shuffle, which spreads rows
     over all five columns; a busy minute then takes one row per task.
     """
-    b = bitfinex.select(F.lit("bitfinex").alias("feed"), F.col("tid").alias("id"),
-                        epoch_to_timestamp("timestamp").alias("time"), coerce_numeric("price").alias("price"), "amount")
-    p = poloniex.select(F.lit("poloniex").alias("feed"), F.col("globalTradeID").try_cast("bigint").alias("id"),
-                        trade_time("date").alias("time"), coerce_numeric("rate").alias("price"), "amount")
-    trades = (
-        b.unionByName(p).withColumn("amount", coerce_numeric("amount"))
-        .where(F.col("time").isNotNull() & F.col("price").isNotNull()).distinct()
-    )
-    place = F.struct("time", F.col("id").isNull(), "id", "price")
+    trades = priced_trades(bitfinex, poloniex)
     return (
         trades.groupBy("feed", F.date_trunc("minute", "time").alias("minute"))
-        .agg(F.min_by("price", place).alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),
-             F.max_by("price", place).alias("close"), F.try_sum("amount").cast("decimal(38,8)").alias("volume"),
+        .agg(F.min_by("price", place()).alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),
+             F.max_by("price", place()).alias("close"), F.try_sum("amount").cast("decimal(38,8)").alias("volume"),
              F.count(F.lit(1)).alias("trades"))
         .withColumn("minute", F.date_format("minute", TRADE_TIME_FORMAT))
     )

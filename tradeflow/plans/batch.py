@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tradeflow.functions.json import is_valid_json
 from tradeflow.functions.time import RUN_ID_FORMAT, run_id_for
 from tradeflow.operators.archive import compact_by_day, compaction_report
+from tradeflow.operators.known import FILTERS, day_filters, without_known
 from tradeflow.operators.ledger import typed_ledger
 from tradeflow.operators.normalize import bitfinex_trades, convert_feeds, poloniex_trades
 from tradeflow.operators.quality import numeric_reason
 from tradeflow.operators.stats import restate_run_statistics, trade_statistics
 from tradeflow.schemas import LEDGER_COLUMNS, STATS_COLUMNS, TRADE_COLUMNS
-from tradeflow.session import remove_folder
+from tradeflow.session import path_exists, remove_folder, shared_root
 from tradeflow.sinks import jdbc
-from tradeflow.sinks.snapshot import read_archive, read_or_empty, read_snapshot, write_partitioned, write_runs, write_snapshot
+from tradeflow.sinks.snapshot import append_partitioned, read_archive, read_or_empty, read_snapshot, write_partitioned, write_runs, write_snapshot
 from tradeflow.sources.http import fetch_payloads
 from tradeflow.sources.payloads import land_payloads, malformed_bodies, read_landed, scan_records
 
@@ -147,6 +148,33 @@ def landed_json_runs(
     return jdbc.read_table(spark, url, table, properties).select(*STATS_COLUMNS)
 
 
+def archive_new_trades(
+    spark: SparkSession, earlier: DataFrame, bitfinex: DataFrame, poloniex: DataFrame, archive_path: str
+) -> DataFrame:
+    """Archive, run after run, only the trade rows that no run has archived yet:
+    neither in ``earlier``, an archive that is left as it is, nor at
+    ``archive_path``. A row goes to the first hourly run that landed it. Returns
+    the archive at ``archive_path``; repeating a run adds nothing.
+
+    Bitmaps of all archived rows are kept in ``<archive_path>/_filters``. They are
+    written before the rows, so a run that breaks off between the two loses none
+    and doubles none when repeated."""
+    shared_root(spark)
+    filters = f"{archive_path.rstrip('/')}/_filters"
+    if not path_exists(spark, f"{filters}/earlier/_SUCCESS"):
+        day_filters(earlier).write.mode("overwrite").parquet(f"{filters}/earlier")
+    run_id = F.date_format(run_hour(), RUN_ID_FORMAT).alias("run_id")
+    b = bitfinex_trades(bitfinex.select(run_id, *bitfinex.columns), "run_id")
+    p = poloniex_trades(poloniex.select(run_id, *poloniex.columns), "run_id")
+    landed = b.unionByName(p).groupBy(*TRADE_COLUMNS).agg(F.min("run_id").alias("run_id"))
+    known = read_or_empty(spark, f"{filters}/earlier", FILTERS).unionByName(read_or_empty(spark, f"{filters}/added", FILTERS))
+    archived = earlier.select(*TRADE_COLUMNS).unionByName(read_archive(spark, archive_path).select(*TRADE_COLUMNS))
+    new = without_known(landed, archived, known).checkpoint()
+    day_filters(new).write.mode("append").parquet(f"{filters}/added")
+    append_partitioned(new, archive_path, "run_id")
+    return read_archive(spark, archive_path).select("run_id", *TRADE_COLUMNS)
+
+
 def snapshot_run(
     spark: SparkSession, bitfinex: DataFrame, poloniex: DataFrame, archive_path: str, run_ts: datetime
 ) -> DataFrame:

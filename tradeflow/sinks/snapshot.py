@@ -13,19 +13,21 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
-def write_partitioned(
-    df: DataFrame, path: str, column: str, compression: str = "snappy"
-) -> None:
+def write_partitioned(df: DataFrame, path: str, column: str) -> None:
     """Replace the ``column`` partitions present in ``df`` under ``path``. There
     are as many writing tasks as the session has shuffle partitions."""
+    _write(df, path, column, "overwrite")
+
+
+def append_partitioned(df: DataFrame, path: str, column: str) -> None:
+    """Add rows to the ``column`` partitions under ``path``; no file there changes."""
+    _write(df, path, column, "append")
+
+
+def _write(df: DataFrame, path: str, column: str, mode: str) -> None:
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (
-        df.repartitionByRange(tasks, column, F.xxhash64(*df.columns)).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("compression", compression)
-        .partitionBy(column)
-        .parquet(path)
-    )
+    dealt = df.repartitionByRange(tasks, column, F.xxhash64(*df.columns))
+    dealt.write.mode(mode).option("partitionOverwriteMode", "dynamic").option("compression", "snappy").partitionBy(column).parquet(path)
 
 
 def write_folder(df: DataFrame, path: str, column: str, value: object) -> None:
