@@ -165,3 +165,15 @@ def test_numeric_quarantine_writes_two_tables(spark, data_root, scratch):
     assert trades.count() + quarantined.count() == result.count()
     assert trades.where("try_cast(price AS decimal(38,8)) IS NULL OR "
                         "try_cast(amount AS decimal(38,8)) IS NULL").count() == 0
+
+
+def test_a_merge_that_broke_off_loses_no_trade(spark, scratch, monkeypatch):
+    rows = [("bitfinex", "2024-01-01 10:00:00", "buy", "1.0", str(i)) for i in range(4)]
+    path = os.path.join(scratch, "serving")
+    serving.create_serving_table(_trades(spark, rows[:2]), path)
+    with monkeypatch.context() as broken:
+        broken.setattr(serving, "write_partitioned", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            serving.merge_trades(_trades(spark, rows[1:3]), path)
+    serving.merge_trades(_trades(spark, rows[3:]), path)
+    assert [r.sum_amount for r in serving.read_serving_table(spark, path).collect()] == [4.0]

@@ -15,6 +15,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tradeflow.functions import numeric as numeric_fn
 from tradeflow.functions import time as time_fn
@@ -28,6 +29,7 @@ from tradeflow.session import new_work_path, path_exists, use_utc
 from tradeflow.sinks import jdbc, partial_stats, price_sketches, serving
 from tradeflow.sources import payloads as payload_src
 from tradeflow.sources.http import fetch_payloads as fetch
+from tradeflow.sources.polling import poll_stream
 from tradeflow.sources.tables import read_table
 from tradeflow.streaming import jobs as streams
 from tradeflow.streaming import replay
@@ -569,6 +571,16 @@ def stream_ledger_append(spark: SparkSession, tables_dir: str, url: str | None =
     return spark.read.parquet(f"{work}/appended").drop("batch")
 
 
+def start_polling(spark: SparkSession, feeds: dict[str, str], landing_root: str, checkpoint: str, every_seconds: int = 60) -> StreamingQuery:
+    """Poll ``feeds`` (name: address) at every full interval from now on and land
+    each reply as its own object below ``landing_root``, where ``live_ledger`` and
+    ``landed_conversion`` find them. Returns the running query; started again on
+    the same ``checkpoint``, it skips no poll and repeats none."""
+    use_utc(spark)
+    polls = poll_stream(spark, feeds, every_seconds)
+    return streams.land_responses(polls, landing_root, checkpoint, every=f"{every_seconds} seconds")
+
+
 _RESPONSES = "payload_id long, feed string, url string, object_name string, fetched_at timestamp, status int, body string, error string"
 
 
@@ -582,6 +594,6 @@ def live_ledger(spark: SparkSession, tables_dir: str, url: str | None = None, ta
     work = work_path or new_work_path(spark, "live_ledger")
     db = url or _db_url(spark, "ledger")
     responses = streams.stream_session(spark).readStream.schema(_RESPONSES).option("pathGlobFilter", "raw_payloads.parquet").parquet(tables_dir)
-    streams.land_responses(spark, responses, f"{work}/landing", f"{work}/landing_checkpoint")
+    streams.land_responses(responses, f"{work}/landing", f"{work}/landing_checkpoint")
     streams.live_ledger(spark, f"{work}/landing", db, table, f"{work}/checkpoint", f"{work}/appended", properties)
     return jdbc.read_ledger(spark, db, table, properties)

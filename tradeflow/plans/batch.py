@@ -46,8 +46,13 @@ def publish_statistics(
     properties: dict[str, str] | None = None,
 ) -> DataFrame:
     """Write a run's statistics to their own table (``mode`` append,
-    overwrite or error); returns the table read back."""
-    jdbc.write_table(trade_statistics(trades, run_ts), url, table, mode, properties)
+    overwrite or error); returns the table read back. With ``mode`` once, rows are
+    appended whole or not at all, and a repeated run appends none."""
+    statistics = trade_statistics(trades, run_ts)
+    if mode == "once":
+        jdbc.append_statistics(statistics, url, table, f"statistics-{run_id_for(run_ts)}", properties)
+    else:
+        jdbc.write_table(statistics, url, table, mode, properties)
     return jdbc.read_table(spark, url, table, properties).select(*STATS_COLUMNS)
 
 

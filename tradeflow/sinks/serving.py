@@ -2,10 +2,11 @@
 
 The table's folder holds ``trades``, the distinct trades merged so far, and
 ``statistics``, both as Parquet partitioned by trade ``day``. Statistics are
-always recomputed from trades, never by averaging means. A merge adds new trades
-to the days they fall on, recomputes those days and replaces just their
-partitions; other days are neither read nor written. Merging the same rows again
-gives the same table, which also mends a merge that broke off half-way.
+always recomputed from trades, never by averaging means. A merge adds files with
+the new trades to the days they fall on and replaces the statistics of just those
+days; other days are neither read nor written, and no trade that is stored is ever
+rewritten. Merging the same rows again gives the same table, which also mends a
+merge that broke off half-way.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tradeflow.operators.stats import hourly_statistics, with_event_time
 from tradeflow.schemas import STATS_COLUMNS, TRADE_COLUMNS
 from tradeflow.session import shared_root
-from tradeflow.sinks.snapshot import read_or_empty, write_partitioned
+from tradeflow.sinks.snapshot import append_partitioned, read_or_empty, write_partitioned
 
 _TRADES = "exchange string, date string, type string, amount string, price string, day string"
 _STATISTICS = "exchange string, date string, type string, avg_price double, avg_amount double, sum_amount double, day string"
@@ -47,7 +48,8 @@ def merge_trades(new_rows: DataFrame, path: str) -> None:
     if not days:
         return
     in_days = read_or_empty(spark, f"{path}/trades", _TRADES).where(F.col("day").isin(days))
-    write_partitioned(in_days.unionByName(new).distinct(), f"{path}/trades", "day")
+    same = [new[c].eqNullSafe(in_days[c]) for c in [*TRADE_COLUMNS, "day"]]
+    append_partitioned(new.join(in_days, same, "left_anti"), f"{path}/trades", "day")
     merged = read_or_empty(spark, f"{path}/trades", _TRADES).where(F.col("day").isin(days))
     write_partitioned(_with_day(hourly_statistics(merged.drop("day"))), f"{path}/statistics", "day")
 

@@ -2,11 +2,26 @@
 
 from __future__ import annotations
 
+import urllib.error
+import urllib.request
+
 from pyspark.sql import DataFrame
 
 _FETCHED = "feed string, url string, status int, body string, error string"
 
 
+def get(url: str, timeout: float) -> tuple[int | None, str | None, str | None]:
+    """Status, body and client error of one GET request. It never raises: a failed
+    request has an error text and nothing else."""
+    try:
+        with urllib.request.urlopen(url, timeout=timeout) as reply:
+            return reply.getcode(), reply.read().decode("utf-8", errors="replace"), None
+    except urllib.error.HTTPError as exc:
+        return exc.code, exc.read().decode("utf-8", errors="replace"), None
+    except Exception as exc:
+        return None, None, f"{type(exc).__name__}: {exc}"
+
+
 def fetch_payloads(requests: DataFrame, timeout: float = 10.0, parallelism: int | None = None) -> DataFrame:
     """GET every ``url`` of ``requests(feed, url)`` on executors.
 
@@ -18,27 +33,11 @@ def fetch_payloads(requests: DataFrame, timeout: float = 10.0, parallelism: int
     """
 
     def fetch_batches(batches):
-        import urllib.error
-        import urllib.request
-
         import pandas as pd
 
         for pdf in batches:
-            rows = []
-            for feed, url in zip(pdf["feed"], pdf["url"]):
-                status = body = error = None
-                try:
-                    with urllib.request.urlopen(url, timeout=timeout) as resp:
-                        status = resp.getcode()
-                        body = resp.read().decode("utf-8", errors="replace")
-                except urllib.error.HTTPError as exc:
-                    status = exc.code
-                    body = exc.read().decode("utf-8", errors="replace")
-                except Exception as exc:  # a failed request becomes a row
-                    error = f"{type(exc).__name__}: {exc}"
-                rows.append((feed, url, status, body, error))
-            out = pd.DataFrame(rows, columns=["feed", "url", "status", "body", "error"])
-            yield out.astype({"status": "Int32"})
+            rows = [(feed, url, *get(url, timeout)) for feed, url in zip(pdf["feed"], pdf["url"])]
+            yield pd.DataFrame(rows, columns=["feed", "url", "status", "body", "error"]).astype({"status": "Int32"})
 
     n = parallelism or max(1, requests.sparkSession.sparkContext.defaultParallelism)
     return requests.select("feed", "url").repartition(n).mapInPandas(fetch_batches, _FETCHED)
