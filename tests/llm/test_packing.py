@@ -13,13 +13,13 @@ def tokenizer():
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_path())
-    tokenizer.encode_special_tokens = True
     return tokenizer
 
 
 def test_remembered_words_give_the_tokenizers_own_ids(spark, tokenizer):
     texts = [r.text or "" for r in odd_documents(spark).select("text").collect()]
     texts += ["a  b", " a", "a ", "x \n y", "don't  stop", "a  b", "1 2,3 .4", "\t\t a", "a\x1c b \x85 c"]
+    texts += ["one <|endoftext|> two", "one<|endoftext|>two\nthree", "a  <|endoftext|>  b <|endoftext|", "Zoë naïve İI ſtraße", "word's WORD I'll", "\u0120a  \u0120"]
     for cached in (5, 100_000):
         encoder = TextEncoder(tokenizer_path(), cached)
         for _ in range(2):

@@ -2,6 +2,7 @@ import io
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import no_documents, odd_documents
 from tradeflow.llm import records
@@ -12,7 +13,6 @@ def test_documents_come_back_in_order_and_whole(spark, scratch):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_path())
-    tokenizer.encode_special_tokens = True
     docs = odd_documents(spark)
     folder = f"{scratch}/records"
     manifest = records.write_records(docs.repartition(5), folder, tokenizer_path())
@@ -48,3 +48,20 @@ def test_damage_is_noticed():
 def test_an_empty_table_gives_no_rows(spark, scratch):
     records.write_records(no_documents(spark), f"{scratch}/none", tokenizer_path())
     assert records.read_records(spark, f"{scratch}/none").count() == 0
+
+
+def test_shards_are_read_by_many_tasks(spark, scratch):
+    docs = spark.range(4000).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so few rows would be one shard
+    try:
+        shards = records.write_records(docs, f"{scratch}/many", tokenizer_path()).count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    found = records.read_records(spark, f"{scratch}/many").select(F.spark_partition_id().alias("task")).distinct().count()
+    assert shards > 1 and found == shards
+
+
+def test_addresses_of_spark_and_arrow_name_the_same_store(monkeypatch, scratch):
+    assert records.file_store(scratch)[1] == scratch
+    monkeypatch.setattr(records, "FileSystem", type("Store", (), {"from_uri": staticmethod(lambda uri: uri)}))
+    assert [records.file_store(f"{s}://bucket/a") for s in ("s3a", "s3n", "s3", "hdfs")] == ["s3://bucket/a"] * 3 + ["hdfs://bucket/a"]

@@ -65,6 +65,13 @@ def read_record(file) -> tuple[int | None, np.ndarray]:
     return doc_id if known else None, np.frombuffer(payload, f"<u{width}", offset=_DOCUMENT.size).astype("<u4")
 
 
+def file_store(folder: str) -> tuple[FileSystem, str]:
+    """The store a folder lies in and its path there. Spark's ``s3a`` addresses
+    name the same objects as ``s3`` ones."""
+    scheme, parted, rest = folder.partition("://")
+    return FileSystem.from_uri(f"s3://{rest}" if parted and scheme in ("s3a", "s3n") else folder)
+
+
 def write_records(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = 2) -> DataFrame:
     """Encode ``docs(doc_id, text)`` whole, close each with ``end_id`` and
     write them to ``folder`` in ascending order of doc_id, a shard per task.
@@ -78,7 +85,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         task = TaskContext.get()
         shard, name = task.partitionId(), f"{task.partitionId():05d}-{uuid.uuid4().hex}.records"
-        encoder, store, root = shared_encoder(tokenizer_file), *FileSystem.from_uri(folder)
+        encoder, store, root = shared_encoder(tokenizer_file), *file_store(folder)
         file, offsets, at, tokens = None, [], 0, 0
         for batch in batches:
             for first in range(0, len(batch), 500):
@@ -95,7 +102,8 @@ def write_records(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int
                 index.write(np.array(offsets, "<u8").tobytes())
             yield pd.DataFrame({"shard": [shard], "file": [name], "records": [len(offsets)], "tokens": [tokens]})
 
-    FileSystem.from_uri(folder)[0].create_dir(FileSystem.from_uri(folder)[1], recursive=True)
+    store, root = file_store(folder)
+    store.create_dir(root, recursive=True)
     manifest = f"{folder}/manifest"
     (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
      .repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
@@ -116,7 +124,7 @@ def read_records(spark: SparkSession, folder: str, shuffle_seed: int | None = No
     shards = manifest.withColumn("before", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        store, root = FileSystem.from_uri(folder)
+        store, root = file_store(folder)
         for row in (r for b in batches for r in b.itertuples()):
             with store.open_input_stream(f"{root}/{row.file}.index") as index:
                 offsets = np.frombuffer(index.read(), "<u8")
@@ -127,7 +135,8 @@ def read_records(spark: SparkSession, folder: str, shuffle_seed: int | None = No
                 # Starts need the lengths of earlier records; the offsets give them.
                 yield from _shuffled(store, f"{root}/{row.file}", offsets, row.before, [shuffle_seed, row.shard])
 
-    return shards.repartition(F.col("shard")).mapInPandas(run, "doc_id long, start long, ids binary")
+    # With a number of its own, a task isn't merged with others for having few rows.
+    return shards.repartitionByRange(max(1, manifest.count()), "shard").mapInPandas(run, "doc_id long, start long, ids binary")
 
 
 def _rows(records: Iterator[tuple], start: int, rows: int = 500) -> Iterator[pd.DataFrame]:

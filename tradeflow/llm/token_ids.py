@@ -27,16 +27,16 @@ def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
 class TextEncoder:
     """Encodes texts with a byte-level BPE vocabulary file.
 
-    Strings that spell a special token are ordinary text. A word's ids never
-    depend on its neighbours, so each distinct word is encoded once and kept
-    until ``cached_words`` are known; then the memory starts afresh.
+    Strings that spell a special token become that token, as the library has it.
+    A word's ids never depend on its neighbours, so each distinct word is encoded
+    once and kept until ``cached_words`` are known; then the memory starts afresh.
     """
 
     def __init__(self, path: str, cached_words: int = 800_000):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._merge = self._tokenizer.model.tokenize
         self._ids: dict[str, bytes] = {"": b""}
         self._limit = cached_words
 
@@ -53,7 +53,13 @@ class TextEncoder:
 
     def _learn(self, words: set[str]) -> None:
         parts = {w: found.groups("") for w in words if (found := _PARTS.fullmatch(w))}
-        whole = list(words.difference(parts).union(*parts.values()).difference(self._ids))
+        whole = []
+        for word in words.difference(parts).union(*parts.values()).difference(self._ids):
+            letters = word[1:] if word[0] == " " else word
+            if letters.isascii() and letters.isalpha():  # a pre-token as it stands; its blank is spelled Ġ
+                self._ids[word] = array("I", [t.id for t in self._merge(letters if letters is word else "Ġ" + letters)]).tobytes()
+            else:
+                whole.append(word)
         for at in range(0, len(whole), 5_000):
             batch = whole[at : at + 5_000]
             found = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
