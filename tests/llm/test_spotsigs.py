@@ -1,6 +1,7 @@
+import random
 from hashlib import sha256
 
-from tests.llm.corpus import DOCS, no_documents, odd_documents
+from tests.llm.corpus import DOCS, no_documents, odd_documents, sentence
 from tradeflow.llm import spotsigs
 
 
@@ -45,3 +46,39 @@ def test_last_meets_first_and_a_sole_row_itself(spark):
     sole = spotsigs.compare_with_next(spark.createDataFrame(rows[:1], DOCS)).collect()
     assert len(sole) == 1 and sole[0].near_next == 1
     assert spotsigs.compare_with_next(no_documents(spark)).count() == 0
+
+
+def test_join_equals_all_pairs(spark):
+    rng, rows = random.Random(9), []
+    for _ in range(14):
+        words = sentence(rng, rng.choice([12, 60, 200])).split()
+        for _ in range(8):
+            rows.append((len(rows) * 11 % 997, " ".join(words), "s", 0))
+            for _ in range(max(1, len(words) // 25)):
+                words[rng.randrange(len(words))] = rng.choice(["the", "new", "word"])
+    docs = odd_documents(spark, rows)
+    signed = {r[0]: spotsigs.signatures(r[1]) for r in rows}
+    for least, tile in ((0.8, 500), (0.5, 4)):
+        root = {i: i for i in signed}
+        for a in signed:
+            for b in signed:
+                if a < b and root[a] != root[b] and spotsigs.likeness(signed[a], signed[b]) >= least:
+                    low, high = sorted((root[a], root[b]))
+                    root = {i: low if r == high else r for i, r in root.items()}
+        found = spotsigs.near_duplicates(docs, least, tile).collect()
+        assert len(found) == docs.count() and {r.doc_id: r.component_id for r in found} == root
+        assert 14 <= len(set(root.values())) < len(root)
+
+
+def test_join_takes_odd_rows_and_none(spark):
+    odd = odd_documents(spark)
+    found = spotsigs.near_duplicates(odd).collect()
+    assert len(found) == odd.count() and {r.component_id for r in found if r.doc_id in (0, 1, 2, 3)} == {0}
+    assert spotsigs.near_duplicates(no_documents(spark)).count() == 0
+
+
+def test_parts_reach_as_far_as_likeness():
+    for least in (0.3, 0.5, 0.8, 0.9):
+        starts = spotsigs.length_parts(least, 300)
+        part = lambda size: sum(s <= size for s in starts)
+        assert all(part(b) - part(a) <= 1 for b in range(1, 300) for a in range(1, b + 1) if a >= least * b)

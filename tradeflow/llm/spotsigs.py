@@ -18,6 +18,9 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradeflow.llm.components import connected_components
+from tradeflow.llm.storage import stored
+
 # Common words of English, German, French and Spanish that anchor signatures.
 ANCHORS = frozenset("""
 a an and are as at be but by for from had has have in is it of on or that the there this to was were which with
@@ -120,3 +123,73 @@ def compare_with_next(docs: DataFrame, buckets: int | None = None) -> DataFrame:
 
     schema = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
     return in_order(docs, buckets).select("doc_id", "text", "guest").mapInPandas(run, schema)
+
+
+def length_parts(least: float, longest: int) -> list[int]:
+    """Set sizes at which parts begin, such that a set of one part can only be
+    ``least`` alike to sets of the same part or of the next one."""
+    starts = [1]
+    while starts[-1] <= longest:
+        starts.append(int(starts[-1] / least + 1e-9) + 1)
+    return starts
+
+
+def _first_of(cell: pd.DataFrame, least: float) -> pd.DataFrame:
+    """Link the sets of one bucket: ``a, b`` for each set that isn't the first of
+    those it leads to."""
+    cell = cell.sort_values(["size", "node"], ignore_index=True)
+    sets, sizes, tiles = [np.frombuffer(s, ">u4") for s in cell["signed"]], cell["size"].to_numpy(), cell["tile"].to_numpy()
+    across = cell["low"].iloc[0] < cell["high"].iloc[0]  # pairs within a tile have their own bucket
+    root = np.arange(len(cell))
+    for i in range(1, len(cell)):
+        # Sets are sorted by size, so those large enough for this one lie together.
+        for j in range(int(np.searchsorted(sizes, least * sizes[i] - 1e-9)), i):
+            if root[i] != root[j] and not (across and tiles[i] == tiles[j]) and likeness(sets[j], sets[i], least):
+                root[np.isin(root, (root[i], root[j]))] = min(root[i], root[j])
+    node, held = cell["node"].to_numpy(), np.flatnonzero(root != np.arange(len(cell)))
+    return pd.DataFrame({"a": node[held], "b": node[root[held]]})
+
+
+def near_duplicates(docs: DataFrame, least: float = 0.8, tile: int = 500) -> DataFrame:
+    """Group the rows of ``docs(doc_id, text)`` whose fingerprints have a Jaccard
+    similarity of ``least`` or more: ``doc_id, component_id``, the smallest doc_id
+    that links lead to.
+
+    Fingerprints are partitioned by their number of signatures, and one meets only
+    those of its own and the next part. Of each, the rarest signatures are looked
+    up: so many that two similar ones must share one. Those that meet are compared,
+    unless their sizes rule it out or they are linked already. A signature with more
+    than ``tile`` fingerprints is split into tiles, and each pair of tiles is a
+    bucket of its own. Equal fingerprints are compared once.
+
+    Texts without words are equal to each other. Rows without a doc_id take part; a
+    component of such rows alone has a null id. An empty table gives no rows.
+    """
+    def sign(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield batch.map(lambda text: signatures(text).tobytes())
+
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    signed = stored(docs.select(F.col("doc_id").cast("long"), F.pandas_udf(sign, "binary")(text).alias("signed")), "spotsigs")
+    sets = signed.groupBy("signed").agg(F.min("doc_id").alias("first"))
+    sets = stored(sets.select("*", (F.octet_length("signed") / 4).cast("int").alias("size"), F.monotonically_increasing_id().alias("node")), "spotsigs-sets")
+    longest = sets.agg(F.max("size")).first()[0] or 0
+    spots = sets.where("size > 0").select("node", "size", F.explode(F.expr("transform(sequence(0, size - 1), i -> substring(signed, 4 * i + 1, 4))")).alias("spot"))
+    rarity = spots.join(spots.groupBy("spot").count(), "spot")
+    order = Window.partitionBy("node").orderBy("count", "spot")  # one document's signatures
+    shared = F.ceil(F.col("size") * least - 1e-9)
+    probes = rarity.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= F.col("size") - shared + 1)
+    starts = F.array(*map(F.lit, length_parts(least, longest)))
+    part = F.size(F.filter(starts, lambda s: s <= F.col("size")))
+    met = probes.select("node", "spot", F.explode(F.array(part, part - 1)).alias("part"))
+    key = ["spot", "part"]
+    groups = met.groupBy(*key).agg(F.count("*").alias("sets")).where("sets > 1").select(*key, F.ceil(F.col("sets") / tile).cast("int").alias("tiles"))
+    own = F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int")
+    dealt = (
+        met.join(groups, key).select(*key, "node", own.alias("tile"), F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other"))
+        .select(*key, F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), "tile", "node").join(sets.drop("first"), "node")
+    )
+    edges = dealt.groupBy(*key, "low", "high").applyInPandas(lambda cell: _first_of(cell, least), "a long, b long")
+    named = sets.join(connected_components(edges), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    names = named.groupBy("root").agg(F.min("first").alias("component_id"))
+    return signed.join(named.join(names, "root").select("signed", "component_id"), "signed").select("doc_id", "component_id")
