@@ -230,11 +230,14 @@ def invented_page(rng: np.random.Generator, texts: list[str]) -> tuple[list[tupl
 
 
 def fit(pages: DataFrame, limit: int = 300, longest: int = 50_000, invented: int = 900, epochs: int = 8, seed: int = 3) -> BlockLabeller:
-    """Learn from ``limit`` pages of at most ``longest`` characters, chosen by
+    """Learn from ``limit`` different pages of at most ``longest`` characters, chosen by
     hash and labelled by their containers' names, and from ``invented`` pages
     that wrap their texts in other containers."""
     html = F.col("html").cast("string")
-    sample = pages.select(html.alias("html")).where(F.length("html") <= longest).orderBy(F.xxhash64("html"), "html").limit(limit).toPandas()
+    short = pages.select(html.alias("html"), F.xxhash64(html).alias("hash")).where(F.length("html") <= longest)
+    # Hashes are chosen first, so that only chosen pages leave their tasks.
+    chosen = [r.hash for r in short.select("hash").distinct().orderBy("hash").limit(limit).collect()]
+    sample = short.where(F.col("hash") <= max(chosen, default=0)).groupBy("hash").agg(F.min("html").alias("html")).orderBy("hash").toPandas()
     known = [p for p in map(blocks, sample["html"]) if p]
     labels = [by_container(p) for p in known]
     rng = np.random.default_rng(seed)
