@@ -203,6 +203,9 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, absorbed_pe
     longer = phrases.where(F.size("words") > 2).select("lang", F.explode(F.array_distinct(inner)).alias("phrase"), "a")
     longer = longer.groupBy("lang", "phrase").agg(F.max("a").alias("longer"))
     left = scored.join(longer, ["lang", "phrase"], "left").where(F.col("longer").isNull() | (100 * F.col("longer") < absorbed_percent * F.col("a")))
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    best = left.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+    # The best of each piece of a language first, so that one task ranks no more than a fixed number.
+    best = left.withColumn("piece", F.pmod(F.xxhash64("phrase"), F.lit(16)))
+    for keys in (["lang", "piece"], ["lang"]):
+        order = Window.partitionBy(*keys).orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
+        best = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
     return best.join(sizes, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
