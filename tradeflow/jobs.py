@@ -30,7 +30,7 @@ from tradeflow.sinks import jdbc, partial_stats, price_sketches, serving
 from tradeflow.sources import payloads as payload_src
 from tradeflow.sources.http import fetch_payloads as fetch
 from tradeflow.sources.polling import poll_stream
-from tradeflow.sources.tables import read_table
+from tradeflow.sources.tables import read_table, table_path
 from tradeflow.streaming import jobs as streams
 from tradeflow.streaming import replay
 from tradeflow.streaming.sources import read_landing
@@ -488,9 +488,13 @@ def feed_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- streaming ---------------------------------------------------------------
 
-def _landing_sources(tables_dir: str) -> dict[str, tuple[str, str]]:
-    return {"bitfinex": (tables_dir, "bitfinex_trades.parquet"),
-            "poloniex": (tables_dir, "poloniex_trades.parquet")}
+def _as_stream(tables_dir: str, name: str) -> str:
+    # A pattern, since a stream takes no single file; a folder of files fits it too.
+    return f"{table_path(tables_dir, name)}*"
+
+
+def _landing_sources(tables_dir: str) -> dict[str, tuple[str, str | None]]:
+    return {feed: (_as_stream(tables_dir, f"{feed}_trades"), None) for feed in ("bitfinex", "poloniex")}
 
 
 def ingest_once(spark: SparkSession, tables_dir: str, work_path: str | None = None,
@@ -593,7 +597,8 @@ def live_ledger(spark: SparkSession, tables_dir: str, url: str | None = None, ta
     use_utc(spark)
     work = work_path or new_work_path(spark, "live_ledger")
     db = url or _db_url(spark, "ledger")
-    responses = streams.stream_session(spark).readStream.schema(_RESPONSES).option("pathGlobFilter", "raw_payloads.parquet").parquet(tables_dir)
+    reader = streams.stream_session(spark).readStream.schema(_RESPONSES).option("recursiveFileLookup", "true")
+    responses = reader.parquet(_as_stream(tables_dir, "raw_payloads"))
     streams.land_responses(responses, f"{work}/landing", f"{work}/landing_checkpoint")
     streams.live_ledger(spark, f"{work}/landing", db, table, f"{work}/checkpoint", f"{work}/appended", properties)
     return jdbc.read_ledger(spark, db, table, properties)
