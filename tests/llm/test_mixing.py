@@ -52,3 +52,28 @@ def test_odd_rows_stay_as_they_are(spark):
 def test_sources_without_a_weight_take_part(spark):
     shares = spark.createDataFrame([("a", 3)], "source string, share long")
     assert mixing.mix(_docs(spark, {"a": 30, "b": 5}), shares, block=2).where("source = 'b'").count() == 5
+
+
+def test_small_sources_leave_a_large_one_its_weight(spark):
+    sources = spark.createDataFrame([("large", 50_000), *((f"s{i:03d}", 100) for i in range(300))], "source string, n int")
+    docs = sources.select("source", F.explode(F.sequence(F.lit(1), "n")))
+    shares = {r.source: r.share for r in mixing.natural_shares(docs).collect()}
+    weight = 50_000**0.7 / (50_000**0.7 + 300 * 100**0.7)
+    assert abs(shares["large"] / sum(shares.values()) - weight) < 0.001
+    assert max(shares[s] for s in shares if s != "large") - min(shares.values()) <= 1
+
+
+def test_many_unequal_sources_stay_within_one_block_of_their_weights(spark):
+    sizes = {f"s{i:03d}": 20 + i * i % 977 for i in range(200)}
+    sources = spark.createDataFrame(list(sizes.items()), "source string, n int")
+    docs = sources.select("source", F.explode(F.sequence(F.lit(1), "n")).alias("doc_id"))
+    rows = mixing.mix(docs, block=2).select("source", "share", "slot").distinct().collect()
+    shares = {r.source: r.share for r in rows}
+    slots = [r.source for r in sorted(rows, key=lambda r: r.slot)]
+    assert len(slots) == sum(-(-n // 2) for n in sizes.values())
+    # All sources take part in the first cycle, or put in all they have.
+    quota = {s: min(shares[s], -(-n // 2)) for s, n in sizes.items()}
+    total, done = sum(quota.values()), collections.Counter()
+    for t, source in enumerate(slots[:total], 1):
+        done[source] += 1
+        assert all(abs(done[s] - q * t / total) < 1 for s, q in quota.items())

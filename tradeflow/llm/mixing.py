@@ -6,85 +6,101 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def natural_shares(docs: DataFrame, exponent: float = 0.7, total: int = 100) -> DataFrame:
+def natural_shares(docs: DataFrame, exponent: float = 0.7, fineness: int = 32) -> DataFrame:
     """Target weights that follow a source's size to a power below 1, so that
     small sources are seen more often: ``source, share``, whole numbers of at
-    least 1 that add up to about ``total``."""
+    least 1. An average source has a share of ``fineness``. The running total of
+    shares is what gets rounded, so many small sources together take no more or
+    less than their due from a large one."""
     sizes = docs.groupBy(_source(docs).alias("source")).agg(F.pow(F.count("*"), F.lit(exponent)).alias("size"))
     everything = Window.partitionBy()  # one row per source
-    share = F.round(F.lit(total) * F.col("size") / F.sum("size").over(everything))
-    return sizes.select("source", F.greatest(F.lit(1), share).cast("long").alias("share"))
+    so_far = F.sum("exact").over(everything.orderBy("source").rowsBetween(Window.unboundedPreceding, 0))
+    exact = sizes.withColumn("exact", F.lit(fineness) * F.col("size") / F.avg("size").over(everything)).withColumn("so_far", so_far)
+    share = F.round("so_far") - F.round(F.col("so_far") - F.col("exact"))
+    return exact.select("source", F.greatest(F.lit(1), share).cast("long").alias("share"))
 
 
 def _source(docs: DataFrame) -> Column:
     return F.coalesce(docs["source"].cast("string"), F.lit(""))
 
 
-def _cycle_slots(quotas: Column) -> Column:
-    """The schedule of one cycle: an array with the index of the source that
-    each slot goes to.
+_PLACES = 1 << 20  # sources that one cycle can tell apart
 
-    ``quotas`` is an array of each source's blocks in the cycle; their sum is
-    the number of slots. Block j of a source with quota q in a cycle of m slots
+
+def _cycle_slots(quotas: Column, slots: Column) -> Column:
+    """The schedule of one cycle: an array of ``source, own``, the slots that
+    each source gets, in order.
+
+    ``quotas`` is an array of ``source, quota``, its blocks in the cycle, which
+    add up to ``slots``. Block j of a source with quota q in a cycle of m slots
     may start at slot floor(j * m / q) and must be done by ceil((j + 1) * m / q).
     Every slot goes to the released block with the earliest deadline, ties to
     the first source.
     """
-    slots = F.aggregate(quotas, F.lit(0).cast("long"), lambda a, q: a + q)
-
-    def step(state: Column, slot: Column) -> Column:
-        done = state["done"]
-        waiting = F.transform(
-            quotas,
-            lambda q, i: F.when(
-                (F.get(done, i) < q) & (F.floor(F.get(done, i) * slots / F.greatest(q, F.lit(1))) <= slot),
-                F.named_struct(F.lit("deadline"), F.ceil((F.get(done, i) + 1) * slots / q), F.lit("index"), i),
-            ),
-        )
-        chosen = F.array_min(waiting)["index"]
+
+    def block(own: Column, quota: Column, place: Column) -> Column:
+        number = F.size(own).cast("long")
+        # Deadline and place share one number, so that the least one wins.
         return F.struct(
-            F.transform(done, lambda d, i: F.when(i == chosen, d + 1).otherwise(d)).alias("done"),
-            F.concat(state["order"], F.array(chosen)).alias("order"),
+            F.when(number < quota, F.floor(number * slots / quota)).alias("release"),
+            (F.ceil((number + 1) * slots / quota) * _PLACES + place).alias("turn"),
+            own.alias("own"),
         )
 
-    start = F.struct(F.transform(quotas, lambda q: F.lit(0).cast("long")).alias("done"), F.array().cast("array<int>").alias("order"))
-    return F.aggregate(F.sequence(F.lit(0).cast("long"), slots - 1), start, step, lambda s: s["order"])
+    def step(following: Column, slot: Column) -> Column:
+        turns = F.transform(following, lambda n: F.when(n["release"] <= slot, n["turn"]))
 
+        def give(blocks: Column, at: Column) -> Column:
+            own = F.concat(F.get(blocks, at)["own"], F.array(slot))
+            given = F.array(block(own, F.get(quotas, at)["quota"], at))
+            return F.concat(F.slice(blocks, F.lit(1), at), given, F.slice(blocks, at + 2, F.size(blocks)))
 
-def schedule(sources: DataFrame) -> DataFrame:
-    """Pfair schedule of ``sources(source, share, blocks)``.
+        # As an element, the chosen place is worked out once a slot.
+        return F.aggregate(F.array((F.array_min(turns) % _PLACES).cast("int")), following, give)
+
+    start = F.transform(quotas, lambda q, i: block(F.array().cast("array<bigint>"), q["quota"], i))
+    named = lambda blocks: F.transform(blocks, lambda n, i: F.struct(F.get(quotas, i)["source"].alias("source"), n["own"].alias("own")))
+    return F.aggregate(F.sequence(F.lit(0).cast("long"), slots - 1), start, step, named)
+
+
+def cycle_runs(sources: DataFrame) -> DataFrame:
+    """Runs of equal cycles for ``sources(source, share, blocks)``.
 
     In each cycle a source puts in ``share`` blocks, in its last one what it
     has left; when a source has ended, the others go on at their own ratio.
-    Cycles of equal make-up form a run and have the same slots. Returns, per
-    source and run it takes part in: ``source, share, first_cycle, base`` (slots
-    before the run), ``slots`` (of one cycle) and ``own`` (this source's slots
-    in it, in order). Its size depends on the number of sources and shares, not
-    of documents.
+    Returns ``first_cycle, base`` (slots before the run), ``slots`` (of one
+    cycle) and ``quotas`` (``source, quota`` of the sources that take part).
+    There are at most two runs a source, however many documents there are.
     """
     mix = sources.where("blocks > 0").groupBy().agg(F.array_sort(F.collect_list(F.struct("source", "share", "blocks"))).alias("mix"))
     whole = lambda s: F.floor(s["blocks"] / s["share"])
-    starts = F.array_sort(F.array_distinct(F.flatten(F.transform("mix", lambda s: F.array(F.lit(0).cast("long"), whole(s), whole(s) + 1)))))
-    quota = lambda s: F.least(s["share"], F.greatest(s["blocks"] - s["share"] * F.col("first_cycle"), F.lit(0)))
-    runs = (
-        mix.where(F.size("mix") > 0).select("mix", F.explode(starts).alias("first_cycle"))
-        .withColumn("quotas", F.transform("mix", quota))
-        .where(F.exists("quotas", lambda q: q > 0))
-        .withColumn("base", F.aggregate("mix", F.lit(0).cast("long"), lambda a, s: a + F.least(s["blocks"], s["share"] * F.col("first_cycle"))))
-        .withColumn("order", _cycle_slots(F.col("quotas")))
-    )
-    numbered = F.transform("order", lambda x, i: F.named_struct(F.lit("index"), x, F.lit("slot"), i))
+    starts = F.array_distinct(F.flatten(F.transform("mix", lambda s: F.array(F.lit(0).cast("long"), whole(s), whole(s) + 1))))
+    quota = lambda s: F.least(s["share"], s["blocks"] - s["share"] * F.col("first_cycle"))
     return (
-        runs.select("first_cycle", "base", F.size("order").alias("slots"), numbered.alias("numbered"), F.posexplode("mix").alias("at", "of"))
+        mix.where(F.size("mix") > 0).select("mix", F.explode(starts).alias("first_cycle"))
         .select(
-            "of.source", "of.share", "first_cycle", "base", "slots",
-            F.transform(F.filter("numbered", lambda n: n["index"] == F.col("at")), lambda n: n["slot"]).alias("own"),
+            "first_cycle",
+            F.aggregate("mix", F.lit(0).cast("long"), lambda a, s: a + F.least(s["blocks"], s["share"] * F.col("first_cycle"))).alias("base"),
+            F.filter(F.transform("mix", lambda s: F.struct(s["source"].alias("source"), quota(s).alias("quota"))), lambda q: q["quota"] > 0).alias("quotas"),
         )
-        .where(F.size("own") > 0)
+        .where(F.size("quotas") > 0)
+        .withColumn("slots", F.aggregate("quotas", F.lit(0).cast("long"), lambda a, q: a + q["quota"]))
+    )
+
+
+def schedule(runs: DataFrame) -> DataFrame:
+    """Pfair schedule of the cycle of each run: ``source, first_cycle, base,
+    slots`` and ``own``, the source's slots in the cycle, in order. Runs are
+    worked out side by side."""
+    tasks = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        runs.repartition(tasks, "first_cycle")
+        .select("first_cycle", "base", "slots", F.explode(_cycle_slots(F.col("quotas"), F.col("slots"))).alias("of"))
+        .select("of.source", "first_cycle", "base", "slots", "of.own")
     )
 
 
-def mix(docs: DataFrame, shares: DataFrame | None = None, block: int = 16, seed: int = 17, pieces: int = 256) -> DataFrame:
+def mix(docs: DataFrame, shares: DataFrame | None = None, block: int = 16, seed: int = 17, pieces: int = 1024) -> DataFrame:
     """Give every row of ``docs(doc_id, source, ...)`` its place in a mixture
     that follows target weights from the first document to the last.
 
@@ -112,16 +128,21 @@ def mix(docs: DataFrame, shares: DataFrame | None = None, block: int = 16, seed:
     earlier = Window.partitionBy("source").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("before", F.coalesce(F.sum("rows").over(earlier), F.lit(0)))
     sizes = counts.groupBy("source").agg(F.ceil(F.sum("rows") / block).alias("blocks"))
-    plan = schedule(sizes.join(shares, "source", "left").select("source", F.coalesce("share", F.lit(1)).cast("long").alias("share"), "blocks"))
-    runs = plan.groupBy("source", "share").agg(
-        F.array_sort(F.collect_list(F.struct("first_cycle", "base", "slots", "own"))).alias("runs")
-    )
+    sizes = sizes.join(shares, "source", "left").withColumn("share", F.coalesce("share", F.lit(1)).cast("long"))
+    runs = cycle_runs(sizes)
     # Each piece gets the runs that its own rows fall into.
-    last = F.floor((F.col("before") + F.col("rows") - 1) / block / F.col("share"))
-    start = F.element_at(F.filter("runs", lambda r: r["first_cycle"] <= F.floor(F.col("before") / block / F.col("share"))), -1)["first_cycle"]
-    pieces_plan = offsets.join(runs, "source").withColumn(
-        "runs", F.filter("runs", lambda r: (r["first_cycle"] >= start) & (r["first_cycle"] <= last))
-    ).drop("rows")
+    cycle = lambda row: F.floor(row / block / F.col("share"))
+    starts = runs.select("first_cycle", F.explode("quotas.source").alias("source"))
+    starts = starts.groupBy("source").agg(F.array_sort(F.collect_list("first_cycle")).alias("starts"))
+    begun = F.filter("starts", lambda c: c <= cycle(F.col("before")))
+    needed = F.filter("starts", lambda c: (c >= F.array_max(begun)) & (c <= cycle(F.col("before") + F.col("rows") - 1)))
+    pieces_plan = (
+        offsets.join(sizes.select("source", "share"), "source").join(starts, "source")
+        .select("source", "piece", "before", "share", F.explode(needed).alias("first_cycle"))
+        .join(schedule(runs), ["source", "first_cycle"])
+        .groupBy("source", "piece", "before", "share")
+        .agg(F.array_sort(F.collect_list(F.struct("first_cycle", "base", "slots", "own"))).alias("runs"))
+    )
     within = Window.partitionBy("source", "piece").orderBy("order")
     placed = (
         rows.withColumn("nth", F.row_number().over(within)).join(pieces_plan, ["source", "piece"])
