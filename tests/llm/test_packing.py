@@ -27,6 +27,13 @@ def test_remembered_words_give_the_tokenizers_own_ids(spark, tokenizer):
                 assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_words_of_letters_skip_the_steps_before_merging(tokenizer):
+    encoder = TextEncoder(tokenizer_path())
+    encoder._ids._tokenizer = None  # only the model's merges remain
+    text = "Zoë überall straße naïve plain Ācēī"
+    assert encoder.encode([text])[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_every_id_lies_in_exactly_one_piece(spark, tokenizer):
     docs = odd_documents(spark)
     pieces = packing.pack(docs.coalesce(2), tokenizer_path(), end_id=1, capacity=64, group_tokens=3000).collect()
