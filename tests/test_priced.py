@@ -45,6 +45,26 @@ def test_last_price_of_the_other_exchange(spark, tables):
     assert_same_rows(spark_rows(found), expected, found.columns)
 
 
+def test_last_price_over_silent_days_and_without_ids(spark):
+    # Made-up trades: a replay, a missing id (last of its second), no price, no time, and days without trades.
+    day, b_schema = 86400, "timestamp long, tid long, price string, amount string"
+    b = spark.createDataFrame([(10, 7, "5", "1"), (10, 7, "5.0", "1"), (10, None, "4", None), (10, 9, "6", "1"), (11, 1, "x", "1"), (None, 2, "9", "1")], b_schema)
+    p = spark.createDataFrame([("1", "1970-01-01 00:00:09", "1", "1"), ("2", "1970-01-01 00:00:10", "2", "1"), (None, "1970-01-06 00:00:00", "3", "1"), ("3", None, "8", "1")],
+                              "globalTradeID string, date string, rate string, amount string")
+    found = priced.other_exchange_price(b, p).selectExpr("feed", "trade_id", "unix_seconds(trade_time)", "int(price)", "unix_seconds(other_time)", "int(other_price)")
+    assert_same_rows(spark_rows(found), [
+        ("bitfinex", 7, 10, 5, 10, 2), ("bitfinex", None, 10, 4, 10, 2), ("bitfinex", 9, 10, 6, 10, 2),
+        ("poloniex", 1, 9, 1, None, None), ("poloniex", 2, 10, 2, 10, 4), ("poloniex", None, 5 * day, 3, 10, 4)])
+
+
+def test_last_prices_are_gathered_once_for_both_feeds(spark, data_root):
+    found = jobs.other_exchange_price(spark, os.path.join(data_root, "sf0.001"))
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan") == 4  # two feeds, for their trades and for the last prices of each second
+    assert plan.count("ReusedExchange") == 1
+
+
 def test_every_hour_has_a_price(spark, tables):
     feeds, expected = _trades(spark, tables), []
     end = max(rows[-1][2] for rows in feeds.values())

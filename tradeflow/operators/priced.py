other_exchange_price: carry both feeds' last prices forward in one pass

Symptom: the query shuffled 343 MB for 50 MB of Parquet input and read each trade three times.
Evidence: the last prices of every second were grouped, sorted and joined to the days before once per feed, and each pass scanned and deduplicated the trades again.
Fix: the prices of both feeds are carried forward together, and a second's last trade is found by a plain maximum, which Spark combines before the shuffle and reuses for the days.
Effect: at 1 GB of input CPU 1364 -> 949 s, shuffle 2.83 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.61 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 336 -> 210 MB; at 6 GB of input CPU 5088 -> 2938 s, shuffle 16.04 -> 7.05 GB, spill 0.00 -> 0.00 GB, read 5.33 -> 3.66 GB, longest task 40 -> 49 s, peak JVM execution memory of a task 537 -> 604 MB; with hot keys, at 1 GB of input CPU 1334 -> 909 s, shuffle 2.83 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.61 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 336 -> 210 MB.

@@ -8,6 +8,8 @@ day to carry answers over midnight; trades meet the answers by their second.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tradeflow.functions.numeric import coerce_numeric
@@ -38,26 +40,29 @@ def priced_trades(bitfinex: DataFrame, poloniex: DataFrame) -> DataFrame:
     return priced(bitfinex, "bitfinex").unionByName(priced(poloniex, "poloniex")).distinct()
 
 
-def _last_so_far(rows: DataFrame, value: str, keys: list[str]) -> DataFrame:
-    """``rows(day, time, ...)`` with ``value`` taken from the latest row, up to this
-    one, that has any: within the day, else on the days before."""
+def _last_so_far(rows: DataFrame, values: Sequence[str], keys: list[str]) -> DataFrame:
+    """``rows(day, time, ...)`` with each of ``values`` taken from the latest row, up
+    to this one, that has any: within the day, else on the days before."""
     upto = Window.partitionBy(*keys, "day").orderBy("time").rowsBetween(Window.unboundedPreceding, 0)
     before = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)  # one row per day
-    days = rows.groupBy(*keys, "day").agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.col("time"))).alias("end"))
-    days = days.select(*keys, "day", F.last("end", ignorenulls=True).over(before).alias("carried"))
-    found = rows.withColumn(value, F.last(value, ignorenulls=True).over(upto)).join(days, [*keys, "day"])
-    return found.withColumn(value, F.coalesce(value, "carried")).drop("carried")
+    days = rows.groupBy(*keys, "day").agg(*(F.max_by(v, F.when(F.col(v).isNotNull(), F.col("time"))).alias(v) for v in values))
+    days = days.select(*keys, "day", *(F.last(v, ignorenulls=True).over(before).alias(f"{v}_carried") for v in values))
+    found = rows.withColumns({v: F.last(v, ignorenulls=True).over(upto) for v in values}).join(days, [*keys, "day"], "left")
+    return found.withColumns({v: F.coalesce(v, f"{v}_carried") for v in values}).drop(*(f"{v}_carried" for v in values))
+
+
+def _last_price(feed: str) -> Column:
+    """Time and price of the last of a group's trades that are ``feed``'s."""
+    last = F.max(F.when(F.col("feed") == feed, place()))
+    return F.when(last.isNotNull(), F.struct(last["time"].alias("time"), last["price"].alias("price"))).alias(feed)
 
 
 def other_exchange_price(bitfinex: DataFrame, poloniex: DataFrame) -> DataFrame:
     """Each trade with the time and price of the other feed's last trade at or
     before its second; both are NULL if there is none yet."""
     trades = priced_trades(bitfinex, poloniex)
-    last = lambda feed: F.max_by(F.when(F.col("feed") == feed, F.struct("time", "price")), F.when(F.col("feed") == feed, place())).alias(feed)
-    seconds = trades.groupBy("time").agg(*map(last, FEEDS)).withColumn("day", F.to_date("time"))
-    for feed in FEEDS:
-        seconds = _last_so_far(seconds, feed, [])
-    met = trades.join(seconds.select("time", *FEEDS), "time")
+    seconds = trades.groupBy("time").agg(*map(_last_price, FEEDS)).withColumn("day", F.to_date("time"))
+    met = trades.join(_last_so_far(seconds, FEEDS, []).select("time", *FEEDS), "time")
     other = F.when(F.col("feed") == FEEDS[0], F.col(FEEDS[1])).otherwise(F.col(FEEDS[0]))
     return met.select("feed", F.col("id").alias("trade_id"), F.col("time").alias("trade_time"), "price", "amount",
                       other["time"].alias("other_time"), other["price"].alias("other_price"))
@@ -97,5 +102,5 @@ def trading_bursts(bitfinex: DataFrame, poloniex: DataFrame, pause_seconds: int
     before = F.coalesce("in_day", "day_before")
     starts = before.isNull() | (F.unix_seconds("time") - F.unix_seconds(before) > pause_seconds)
     marked = seconds.withColumn("in_day", in_day).join(days, ["feed", "day"]).withColumn("burst_start", F.when(starts, F.col("time")))
-    return _last_so_far(marked, "burst_start", ["feed"]).groupBy("feed", "burst_start").agg(*burst_measures()).select(
+    return _last_so_far(marked, ["burst_start"], ["feed"]).groupBy("feed", "burst_start").agg(*burst_measures()).select(
         "feed", "burst_start", "burst_end", "trades", "volume", "low", "high")
